@@ -38,11 +38,26 @@ class RuleSet:
 
     def positive(self, text: Column) -> Column:
         """True when ``text`` holds an owner phrase; null for null text."""
-        return contains_any(text, self.owner)
+        return contains_any(text, minimal_phrases(self.owner))
 
     def negative(self, text: Column) -> Column:
         """True when ``text`` holds no owner and no exclude phrase."""
-        return ~contains_any(text, self.owner) & ~contains_any(text, self.exclude)
+        return ~contains_any(text, minimal_phrases(self.owner + self.exclude))
+
+
+def minimal_phrases(phrases: Iterable[str]) -> tuple[str, ...]:
+    """The phrases that contain no other listed phrase.
+
+    A text contains some phrase of the list exactly when it contains some
+    phrase of this subset (a text holding "my cats" holds "my cat"), so the
+    subset gives the same test with fewer substring searches.
+    """
+    distinct = sorted(set(phrases), key=lambda p: (len(p), p))
+    kept: list[str] = []
+    for phrase in distinct:
+        if not any(k in phrase for k in kept):
+            kept.append(phrase)
+    return tuple(sorted(kept))
 
 
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
@@ -59,20 +74,19 @@ def contains_any(text: Column, phrases: Iterable[str]) -> Column:
 def load_rule_sets(rules: DataFrame, limit: int = MAX_INLINE_PHRASES) -> dict[str, RuleSet]:
     """Read a rules table (rule_set, kind, phrase) into rule sets.
 
-    Repeated phrases count once.  The table is checked to hold at most
-    ``limit`` distinct rules before it is read.
+    Repeated phrases count once.  The table is configuration: reading it
+    stops with an error beyond ``limit`` rows.
     """
-    distinct = rules.select("rule_set", "kind", "phrase").where(
-        F.col("rule_set").isNotNull() & F.col("kind").isNotNull() & F.col("phrase").isNotNull()
-    ).distinct()
-    rows = distinct.limit(limit + 1).collect()
+    listed = rules.select("rule_set", "kind", "phrase").where(
+        F.col("rule_set").isNotNull() & F.col("kind").isNotNull() & F.col("phrase").isNotNull())
+    rows = listed.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"rules table holds more than {limit} distinct rules")
+        raise ValueError(f"rules table holds more than {limit} rules")
     sets: dict[str, dict[str, list[str]]] = {}
     for row in rows:
         sets.setdefault(row["rule_set"], {OWNER: [], EXCLUDE: []}).setdefault(row["kind"], []).append(row["phrase"])
     return {
-        name: RuleSet(name, tuple(sorted(kinds.get(OWNER, []))), tuple(sorted(kinds.get(EXCLUDE, []))))
+        name: RuleSet(name, tuple(sorted(set(kinds.get(OWNER, [])))), tuple(sorted(set(kinds.get(EXCLUDE, [])))))
         for name, kinds in sorted(sets.items())
     }
 

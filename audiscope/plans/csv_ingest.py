@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audiscope.session import work_path
+from audiscope.session import scratch_path
 from audiscope.sources import csv_export
 from audiscope.sources.tables import read_csv_lines
 
@@ -40,5 +40,5 @@ def ingest_job(lines: DataFrame, out: str) -> DataFrame:
 
 def csv_comment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed comment rows of the good records, written with their quarantine."""
-    out = work_path(spark, "csv-ingest", str(abs(hash(tables_dir))))
+    out = scratch_path(spark, "csv-ingest")
     return ingest_job(read_csv_lines(spark, tables_dir), out)

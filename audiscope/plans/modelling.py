@@ -8,11 +8,15 @@ model selection trained.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiscope.operators import models
+from audiscope.operators import incremental, models
 from audiscope.plans.jobs import COMMENT_COLS, AudienceRun
+from audiscope.session import scratch_path
+from audiscope.sources.tables import read_comments
 
 
 def comment_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +124,15 @@ def owner_audience_end_to_end(spark: SparkSession, tables_dir: str, top: int = 1
         F.lit("creator").alias("section"), F.coalesce("creator_name", F.lit("")).alias("item"),
         F.col("n_comments").cast("double").alias("value"))
     return model_rows.unionByName(fraction_rows).unionByName(term_rows).unionByName(creator_rows)
+
+
+def incremental_cleaned_merge(spark: SparkSession, tables_dir: str,
+                              cut: datetime = datetime(2020, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Cleaned table built from rows ingested before ``cut``, then the later
+    rows merged in, insert-only; equals a full clean of the table."""
+    raw = read_comments(spark, tables_dir)
+    cut_at = F.lit(cut)
+    path = scratch_path(spark, "cleaned-incremental")
+    incremental.build_cleaned_table(raw.where(F.col("ingested_at") < cut_at), path)
+    incremental.merge_new_rows(spark, path, raw.where(~(F.col("ingested_at") < cut_at)))
+    return spark.read.parquet(path).select(*COMMENT_COLS)
