@@ -38,11 +38,34 @@ class RuleSet:
 
     def positive(self, text: Column) -> Column:
         """True when ``text`` holds an owner phrase; null for null text."""
-        return contains_any(text, minimal_phrases(self.owner))
+        owner = minimal_phrases(self.owner)
+        return once(text, lambda t: contains_any(t, owner))
 
     def negative(self, text: Column) -> Column:
         """True when ``text`` holds no owner and no exclude phrase."""
-        return ~contains_any(text, minimal_phrases(self.owner + self.exclude))
+        markers = minimal_phrases(self.owner + self.exclude)
+        return once(text, lambda t: ~contains_any(t, markers))
+
+    def cohort(self, text: Column) -> Column:
+        """'positive', 'negative' or 'unknown' (null for null text)."""
+        owner = minimal_phrases(self.owner)
+        markers = minimal_phrases(self.owner + self.exclude)
+        return once(text, lambda t: F.when(t.isNull(), F.lit(None).cast("string"))
+                    .when(contains_any(t, owner), F.lit(POSITIVE))
+                    .when(~contains_any(t, markers), F.lit(NEGATIVE))
+                    .otherwise(F.lit(UNKNOWN)))
+
+
+def once(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once.
+
+    Spark does not share a repeated subexpression inside a filter, so a test
+    of many phrases against ``lower(comment)`` would lower-case the text once
+    per phrase after the optimizer pushes the test below an aggregation.
+    Binding the value as the lambda argument of a one-element array computes
+    it once for all phrases.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def minimal_phrases(phrases: Iterable[str]) -> tuple[str, ...]:

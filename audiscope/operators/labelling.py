@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiscope.functions.rules import COHORTS, NEGATIVE, POSITIVE, UNKNOWN, RuleSet, cohort
+from audiscope.functions.rules import COHORTS, NEGATIVE, POSITIVE, UNKNOWN, RuleSet
 from audiscope.functions.text import tokenize
 
 
@@ -27,11 +27,11 @@ def label_comments(cleaned: DataFrame, rules: RuleSet, with_tokens: bool = False
     With ``with_tokens`` the word tokens of the text are added as well.
     """
     text = F.col("comment")
-    out = cleaned.withColumn("is_positive", rules.positive(text)).withColumn(
-        "is_negative", rules.negative(text))
-    out = out.withColumn("cohort", cohort(F.col("is_positive"), F.col("is_negative")))
+    out = cleaned.withColumn("cohort", rules.cohort(text))
+    out = out.withColumn("is_positive", F.col("cohort") == POSITIVE).withColumn(
+        "is_negative", F.col("cohort") == NEGATIVE)
     if with_tokens:
-        out = out.withColumn("tokens", tokenize(text))
+        out = out.withColumn("tokens", tokenize(text, to_lowercase=False))
     return out
 
 
@@ -76,8 +76,7 @@ def rule_set_labelling(cleaned: DataFrame, rule_sets: Mapping[str, RuleSet]) ->
     text = F.col("comment")
     names = sorted(rule_sets)
     labels = F.array(*[
-        F.struct(F.lit(n).alias("rule_set"),
-                 cohort(rule_sets[n].positive(text), rule_sets[n].negative(text)).alias("cohort"))
+        F.struct(F.lit(n).alias("rule_set"), rule_sets[n].cohort(text).alias("cohort"))
         for n in names
     ])
     per_user = (cleaned.select("userid", F.inline(labels))

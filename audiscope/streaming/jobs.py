@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from audiscope.functions.rules import COHORTS, POSITIVE, UNKNOWN, RuleSet, cohort
+from audiscope.functions.rules import COHORTS, POSITIVE, UNKNOWN, RuleSet
 from audiscope.functions.text import stop_words, tokenize, without_stop_words
 from audiscope.operators import models
 from audiscope.sources import csv_export
@@ -59,8 +59,7 @@ def cleaned_stream(stream: DataFrame) -> DataFrame:
 
 def labelled_stream(stream: DataFrame, rules: RuleSet) -> DataFrame:
     rows = cleaned_stream(stream)
-    text = F.col("comment")
-    return rows.withColumn("cohort", cohort(rules.positive(text), rules.negative(text)))
+    return rows.withColumn("cohort", rules.cohort(F.col("comment")))
 
 
 # Queries -----------------------------------------------------------------------
