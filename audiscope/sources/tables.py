@@ -23,20 +23,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """A table of the folder; with ``schema`` the footers are not read to infer one."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw comments: creator_name, userid, comment, posted_at, ingested_at."""
-    return read_table(spark, tables_dir, COMMENTS)
+    return read_table(spark, tables_dir, COMMENTS, COMMENT_SCHEMA)
 
 
 def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrase rules: rule_set, kind ('owner' or 'exclude'), phrase."""
-    return read_table(spark, tables_dir, RULES)
+    return read_table(spark, tables_dir, RULES, RULE_SCHEMA)
 
 
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical lines of CSV export files: file_name, line_no, line."""
-    return read_table(spark, tables_dir, CSV_LINES)
+    return read_table(spark, tables_dir, CSV_LINES, CSV_LINE_SCHEMA)
