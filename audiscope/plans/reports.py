@@ -62,14 +62,14 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positive_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw row flagged with is_positive."""
-    raw = read_comments(spark, tables_dir).select(*COMMENT_COLS)
+    """Every raw row, text lower-cased, flagged with is_positive."""
+    raw = cleaning.lowercase_text(read_comments(spark, tables_dir).select(*COMMENT_COLS))
     return labelling.flag_positive(raw, rule_set(spark, tables_dir))
 
 
 def negative_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw row flagged with is_negative."""
-    raw = read_comments(spark, tables_dir).select(*COMMENT_COLS)
+    """Every raw row, text lower-cased, flagged with is_negative."""
+    raw = cleaning.lowercase_text(read_comments(spark, tables_dir).select(*COMMENT_COLS))
     return labelling.flag_negative(raw, rule_set(spark, tables_dir))
 
 
