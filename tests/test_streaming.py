@@ -79,3 +79,42 @@ def test_hourly_counts_count_late_rows_once(spark, sf0001, landed, rules):
     want = rows_of_spark(raw.groupBy(F.window("posted_at", "1 hour").start.alias("w")).agg(
         F.count(F.lit(1)).cast("bigint"), F.count_if(rules.positive(F.lower("comment"))).cast("bigint")))
     assert same_multiset(got, want)
+
+
+def test_unknown_scoring_equals_batch_scoring(spark, sf0001, landed, rules):
+    from audiscope.operators import models
+    from audiscope.plans.jobs import AudienceRun
+
+    run = AudienceRun(spark, sf0001, out=tempfile.mkdtemp(prefix="audiscope-run-"))
+    w2v, model = run.word_vectors(), run.model(models.BOOSTED_TREES)
+    tmp = tempfile.mkdtemp(prefix="audiscope-out-")
+    jobs.start_unknown_scoring(comment_stream(spark, landed, 2), rules, w2v, model, f"{tmp}/s", f"{tmp}/ck") \
+        .awaitTermination()
+    got = rows_of_spark(spark.read.parquet(f"{tmp}/s"))
+    want = rows_of_spark(run.scored_unknown().select("creator_name", "userid", "comment", "score", "prediction"))
+    assert len(got) == len(want) and same_multiset(got, want)
+
+
+def test_csv_ingest_skips_files_seen_before(spark):
+    from audiscope.sources.tables import CSV_LINE_SCHEMA
+    from audiscope.streaming.sources import csv_line_stream
+
+    # Made-up export files, each landed as its own Parquet file.
+    files = {
+        "e1.csv": ["creator_name,userid,comment", "A,1,one", 'B,2,"two\nlines"'],
+        "e2.csv": ["creator_name,userid,comment", "C,x,bad id", "D,4,four"],
+    }
+    landing = tempfile.mkdtemp(prefix="audiscope-csv-landing-")
+    for name, lines in files.items():
+        rows = [(name, i + 1, line) for i, line in enumerate("\n".join(lines).split("\n"))]
+        spark.createDataFrame(rows, CSV_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    tmp = tempfile.mkdtemp(prefix="audiscope-out-")
+    jobs.start_csv_ingest(csv_line_stream(spark, landing, 1), f"{tmp}/o", f"{tmp}/ck").awaitTermination()
+    # The same file lands again later; it must not be ingested twice.
+    again = [("e1.csv", i + 1, line) for i, line in enumerate("\n".join(files["e1.csv"]).split("\n"))]
+    spark.createDataFrame(again, CSV_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    jobs.start_csv_ingest(csv_line_stream(spark, landing, 1), f"{tmp}/o", f"{tmp}/ck").awaitTermination()
+    good = sorted((r.file_name, r.record_no, r.userid) for r in jobs.csv_ingest_table(spark, f"{tmp}/o").collect())
+    assert good == [("e1.csv", 1, 1), ("e1.csv", 2, 2), ("e2.csv", 2, 4)]
+    bad = [(r.file_name, r.record_no, r.reason) for r in spark.read.parquet(f"{tmp}/o/quarantine").collect()]
+    assert bad == [("e2.csv", 1, "bad_userid")]
