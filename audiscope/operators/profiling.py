@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiscope.functions.rules import COHORTS, NEGATIVE, POSITIVE, UNKNOWN, RuleSet
+from audiscope.operators.ordering import with_rank
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -46,6 +47,22 @@ def _cohort_counts(prefix: str = "n_") -> list[Column]:
     return [F.count_if(F.col("cohort") == c).cast("bigint").alias(f"{prefix}{c}") for c in COHORTS]
 
 
+def creator_owner_lift(labelled: DataFrame, min_users: int = 20) -> DataFrame:
+    """Creators whose audience over-indexes on owners.
+
+    Per creator with at least ``min_users`` distinct commenters: n_users,
+    n_positive_users, share and lift = share / (owner share of all
+    commenters), ranked by lift, then users, then creator_name.  A lift of 2
+    means owners are twice as common among its commenters as overall; unlike
+    raw counts, it does not simply favour the largest channels.
+    """
+    overall = distinct_users(labelled).select("positive_user_share").scalar()
+    shares = creator_owner_share(labelled).where(F.col("n_users") >= min_users)
+    with_lift = shares.withColumn("lift", F.try_divide(F.col("share"), overall))
+    order = [F.desc_nulls_last("lift"), F.desc("n_users"), F.asc_nulls_last("creator_name")]
+    return with_rank(with_lift, order).select("rank", "creator_name", "n_users", "n_positive_users", "share", "lift")
+
+
 def user_cohort_rollup(labelled: DataFrame) -> DataFrame:
     """Per user: comments in total and per cohort, distinct creators, is_owner."""
     per_creator = labelled.groupBy("userid", "creator_name").agg(
@@ -129,6 +146,7 @@ def monthly_owner_user_share(raw: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 __all__ = [
-    "NEGATIVE", "UNKNOWN", "comment_length_profile", "creator_cohort_matrix", "creator_owner_share",
+    "NEGATIVE", "UNKNOWN", "comment_length_profile", "creator_cohort_matrix", "creator_owner_lift",
+    "creator_owner_share",
     "daily_owner_comments", "distinct_users", "monthly_owner_user_share", "user_cohort_rollup", "utc_day",
 ]

@@ -128,6 +128,11 @@ def creator_owner_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.creator_owner_share(labelled(spark, tables_dir))
 
 
+def creator_owner_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creators ranked by how much more common owners are among their commenters."""
+    return profiling.creator_owner_lift(labelled(spark, tables_dir))
+
+
 def user_cohort_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commenter: comments per cohort, creators and owner flag."""
     return profiling.user_cohort_rollup(labelled(spark, tables_dir))

@@ -1,11 +1,14 @@
-"""Each report equals its reference SQL on the sf0.01 tables."""
+"""Each report equals its reference SQL on the sf0.01 tables and on the odd rows
+(nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from audiscope.plans import reports, sql
-from tests.conftest import duck, rows_of_spark, rows_of_sql, same_multiset
+from tests.conftest import data_root, duck, rows_of_spark, rows_of_sql, same_multiset
 
 REPORTS = [n for n in sql.names() if hasattr(reports, n)]
 
@@ -21,3 +24,19 @@ def test_report_matches_sql(spark, sf001, con, name):
     want = rows_of_sql(con, sql.load(name))
     assert len(got) == len(want)
     assert same_multiset(got, want)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale factors")
+    return folder
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
+    got = rows_of_spark(getattr(reports, name)(spark, odd_dir))
+    want = rows_of_sql(duck(odd_dir), sql.load(name))
+    assert len(got) == len(want)
+    assert same_multiset(got, want)
