@@ -18,18 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiscope.functions.rules import POSITIVE
+from audiscope.session import checkpoint_dir
 
 
 def _misra_gries(k: int):
+    """Per task: at most k counters, plus one row with a null term holding the
+    task's number of occurrences."""
     def summarize(batches):
         counts = pd.Series(dtype="int64")
+        total = 0
         for batch in batches:
+            total += len(batch)
             seen = batch["term"].value_counts()
             counts = counts.add(seen, fill_value=0).astype("int64")
             if len(counts) > k:
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"term": counts.index.astype(str), "n": counts.to_numpy(dtype="int64")})
+        yield pd.DataFrame({"term": [*counts.index.astype(str), None],
+                            "n": [*counts.to_numpy(dtype="int64").tolist(), total]})
     return summarize
 
 
@@ -45,9 +51,13 @@ def heavy_hitters(rows: DataFrame, support: float = 0.001, error: float = 0.0005
         raise ValueError("need 0 < error < support < 1")
     k = math.ceil(2.0 / error)
     terms = rows.select(F.explode(terms_col).alias("term"))
-    total = rows.select(F.coalesce(F.sum(F.size(terms_col)), F.lit(0))).scalar()
     summaries = terms.mapInPandas(_misra_gries(k), schema="term string, n long")
-    merged = summaries.groupBy("term").agg(F.sum("n").alias("n"))
+    # At most k rows per task: pinned once so the cut and the estimates
+    # below read the same summaries instead of recomputing them.
+    checkpoint_dir(rows.sparkSession)
+    merged = summaries.groupBy("term").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    total = merged.where(F.col("term").isNull()).select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    merged = merged.where(F.col("term").isNotNull())
     # The (k+1)-th largest merged counter, or 0 when there are at most k.
     top = merged.orderBy(F.desc("n")).limit(k + 1)
     cut = top.select(F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0))).scalar()
