@@ -45,7 +45,12 @@ MAX_W2V_PARTITIONS = 32
 
 
 def default_w2v_partitions(rows: DataFrame) -> int:
-    return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, MAX_W2V_PARTITIONS))
+    spark = rows.sparkSession
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+    except Exception:
+        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(parallelism, MAX_W2V_PARTITIONS))
 
 
 def fit_word_vectors(rows: DataFrame, tokens_col: str = "tokens", size: int = config.VECTOR_SIZE,

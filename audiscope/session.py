@@ -28,6 +28,14 @@ def local_session(app_name: str = "audiscope", cores: str = "*",
     )
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
@@ -35,7 +43,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     checkpoint directory).  Only when neither is set, as in a local trial,
     a fresh folder is made and registered.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -58,6 +71,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     Jobs that write tables for later jobs of the same application put them
     here, so a later job can read them instead of recomputing them.
     """
-    app = spark.sparkContext.applicationId
+    sc = _context(spark)
+    app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "app")
     base = f"{checkpoint_dir(spark).rstrip('/')}/audiscope-work/{app}"
     return "/".join([base, *parts])
