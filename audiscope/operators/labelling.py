@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiscope.functions.rules import COHORTS, NEGATIVE, POSITIVE, UNKNOWN, RuleSet
+from audiscope.functions.rules import COHORTS, NEGATIVE, POSITIVE, UNKNOWN, RuleSet, once
 from audiscope.functions.text import tokenize
 
 
@@ -96,8 +96,8 @@ def phrase_hit_counts(cleaned: DataFrame, rules: RuleSet) -> DataFrame:
     phrases = list(dict.fromkeys(rules.owner))
     if not phrases:
         return spark.createDataFrame([], "phrase string, n_rows bigint, n_users bigint, n_only bigint")
-    text = F.col("comment")
-    matched = F.filter(F.array(*[F.lit(p) for p in phrases]), lambda p: text.contains(p))
+    listed = F.array(*[F.lit(p) for p in phrases])
+    matched = once(F.col("comment"), lambda t: F.filter(listed, lambda p: t.contains(p)))
     hits = (cleaned.select("userid", matched.alias("_hits"))
             .where(F.size("_hits") > 0)
             .select("userid", (F.size("_hits") == 1).alias("_only"), F.explode("_hits").alias("phrase")))

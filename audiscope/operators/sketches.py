@@ -50,7 +50,7 @@ def heavy_hitters(rows: DataFrame, support: float = 0.001, error: float = 0.0005
     if not 0 < error < support < 1:
         raise ValueError("need 0 < error < support < 1")
     k = math.ceil(2.0 / error)
-    terms = rows.select(F.explode(terms_col).alias("term"))
+    terms = rows.select(F.explode_outer(terms_col).alias("term")).where(F.col("term").isNotNull())
     summaries = terms.mapInPandas(_misra_gries(k), schema="term string, n long")
     # At most k rows per task: pinned once so the cut and the estimates
     # below read the same summaries instead of recomputing them.

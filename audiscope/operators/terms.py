@@ -28,10 +28,20 @@ def with_terms(df: DataFrame, words: Iterable[str] | None = None,
     return remove_stop_words(df, tokens_col, terms_col, words if words is not None else stop_words())
 
 
+def explode_terms(rows: DataFrame, terms_col: str = "terms", *keep: str) -> DataFrame:
+    """One row per term occurrence.
+
+    ``explode`` would let the optimizer infer a non-empty-array filter and
+    push it below the deduplication, tokenizing every row twice; the outer
+    form with a null test tokenizes once.
+    """
+    out = rows.select(*keep, F.explode_outer(terms_col).alias("term"))
+    return out.where(F.col("term").isNotNull())
+
+
 def term_frequency(rows: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Every occurrence of every term: term, n."""
-    return (rows.select(F.explode(terms_col).alias("term"))
-            .groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("n")))
+    return explode_terms(rows, terms_col).groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 def top_terms(counts: DataFrame, k: int = 50) -> DataFrame:
@@ -57,7 +67,8 @@ def owner_term_lift(labelled: DataFrame, terms_col: str = "terms") -> DataFrame:
     terms), null when the term never occurs in negative rows.
     """
     rows = labelled.where(F.col("cohort").isin(POSITIVE, NEGATIVE))
-    counts = (rows.select((F.col("cohort") == POSITIVE).alias("_pos"), F.explode(terms_col).alias("term"))
+    flagged = rows.withColumn("_pos", F.col("cohort") == POSITIVE)
+    counts = (explode_terms(flagged, terms_col, "_pos")
               .groupBy("term").agg(F.count_if("_pos").cast("bigint").alias("n_positive"),
                                    F.count_if(~F.col("_pos")).cast("bigint").alias("n_negative")))
     t_pos = counts.select(F.sum("n_positive")).scalar()
@@ -73,7 +84,7 @@ def creator_top_terms(rows: DataFrame, k: int = 10, terms_col: str = "terms") ->
     The rank filter is planned as a per-task group limit, so at most ``k``
     terms per creator and task are shuffled even for a dominant creator.
     """
-    counts = (rows.select("creator_name", F.explode(terms_col).alias("term"))
+    counts = (explode_terms(rows, terms_col, "creator_name")
               .groupBy("creator_name", "term").agg(F.count(F.lit(1)).cast("bigint").alias("n")))
     order = Window.partitionBy("creator_name").orderBy(*term_order())
     return (counts.withColumn("rank", F.row_number().over(order))
