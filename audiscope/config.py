@@ -23,7 +23,7 @@ SEED = 2020
 # Row cap of the modelling sample.
 SAMPLE_ROWS = 2_000_000
 
-# Share of the data the published owner share was measured on.
+# Share of rows kept by the Bernoulli sample, for estimates on part of the data.
 BERNOULLI_FRACTION = 0.35
 
 # Negatives kept per positive when balancing the training set.

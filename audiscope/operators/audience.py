@@ -91,7 +91,7 @@ def audience_fraction(labelled: DataFrame, scored_unknown: DataFrame) -> DataFra
     """Owner share of commenters, in the mixed form and as a share of users.
 
     mixed_fraction adds predicted *rows* to positive *users* before dividing
-    by users, as the published figure does, and can exceed 1;
+    by users, the job's headline figure, and can exceed 1;
     user_fraction divides distinct audience users by distinct users.
     """
     per_user = _user_flags(labelled, scored_unknown).groupBy("userid").agg(

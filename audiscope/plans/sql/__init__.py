@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, one file per report, named after it.
+"""Expected-result SQL of the reports, one file per report, named after it.
 
 The statements run on DuckDB over views named after the input tables
 (video_comments, audience_rules, comment_csv_lines).  Tests compare each

@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL on the sf0.01 tables and on the odd rows
+"""Each report equals its expected-result SQL on the sf0.01 tables and on the odd rows
 (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
