@@ -49,7 +49,9 @@ def sample_rows(df: DataFrame, n: int, seed: int = SEED, purpose: str = "sample"
 
     ``key_cols`` (all columns by default) must tell rows apart; rows with
     equal keys are equal rows and any of them may be drawn.  Ties of the
-    64-bit draw are broken by the key columns.
+    64-bit draw are broken by the key columns.  Above ``DIRECT_LIMIT`` rows
+    the input is read up to three times (histogram, kept buckets, boundary
+    bucket), so pass a written table or a persisted frame.
     """
     keys = _key_cols(df, key_cols)
     if n <= 0:

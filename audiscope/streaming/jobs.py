@@ -6,8 +6,10 @@ Repeats are removed over the whole stream with a keyed state store
 Running counts are streaming aggregations in update mode: each micro-batch
 writes the keys it changed to ``<out>/batch=<id>`` (overwritten when a
 batch is replayed, so a restart neither loses nor repeats rows), and
-``latest`` reads the newest value of every key.  Append-only results go to
-a Parquet file sink, which commits each batch exactly once.
+``latest`` reads the newest value of every key.  The changelog grows by the
+keys each batch touches; ``compact`` folds it into one snapshot batch for
+long-running streams.  Append-only results go to a Parquet file sink, which
+commits each batch exactly once.
 """
 
 from __future__ import annotations
@@ -49,6 +51,19 @@ def latest(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[
     return newest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
 
+def compact(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str], into: str) -> DataFrame:
+    """Write the newest value of every key of changelog ``out`` to ``into`` as one batch.
+
+    The snapshot keeps the highest batch id, so it can replace the changelog
+    for readers; the changelog itself is left as it is.
+    """
+    log = spark.read.parquet(out)
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("_v"))
+    snapshot = newest.select(*keys, *[F.col("_v")[v].alias(v) for v in values], F.col("_v")["batch"].alias("batch"))
+    snapshot.write.mode("overwrite").partitionBy("batch").parquet(into)
+    return spark.read.parquet(into)
+
+
 # Transformations ---------------------------------------------------------------
 
 def cleaned_stream(stream: DataFrame) -> DataFrame:

@@ -118,3 +118,12 @@ def test_csv_ingest_skips_files_seen_before(spark):
     assert good == [("e1.csv", 1, 1), ("e1.csv", 2, 2), ("e2.csv", 2, 4)]
     bad = [(r.file_name, r.record_no, r.reason) for r in spark.read.parquet(f"{tmp}/o/quarantine").collect()]
     assert bad == [("e2.csv", 1, "bad_userid")]
+
+
+def test_compacted_changelog_reads_the_same(spark, sf0001, landed, rules):
+    tmp = tempfile.mkdtemp(prefix="audiscope-out-")
+    jobs.start_term_counts(comment_stream(spark, landed, 1), rules, f"{tmp}/t", f"{tmp}/ck").awaitTermination()
+    before = rows_of_spark(jobs.term_counts_table(spark, f"{tmp}/t"))
+    jobs.compact(spark, f"{tmp}/t", ["term"], ["n"], f"{tmp}/snapshot")
+    after = rows_of_spark(jobs.term_counts_table(spark, f"{tmp}/snapshot"))
+    assert same_multiset(before, after)
