@@ -14,6 +14,7 @@ is read instead of recomputed, so later reports reuse the trained models.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -195,9 +196,22 @@ class AudienceRun:
         return self._table(f"holdout/{name}", lambda: score_holdout_job(name, self.model(name), self.split()[1],
                                                                          self.out))
 
-    def model_metrics(self) -> DataFrame:
+    def model_metrics(self, parallelism: int = len(models.MODEL_NAMES)) -> DataFrame:
+        """Hold-out metrics of the three classifiers.
+
+        The classifiers are independent, so they are fitted, scored and
+        evaluated from ``parallelism`` driver threads at once, as Spark ML's
+        own model selection does; their jobs then share the cluster.
+        """
         def build():
-            rows = [holdout_metrics(name, self.holdout(name)) for name in models.MODEL_NAMES]
+            self.split()
+            self.word_vectors()
+
+            def one(name: str) -> DataFrame:
+                return holdout_metrics(name, self.holdout(name))
+
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                rows = list(pool.map(one, models.MODEL_NAMES))
             out = rows[0]
             for row in rows[1:]:
                 out = out.unionByName(row)
