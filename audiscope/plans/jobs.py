@@ -38,7 +38,9 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` if a write of it completed (its _SUCCESS marker exists)."""
     try:
+        spark.read.text(f"{path}/_SUCCESS")
         return spark.read.parquet(path)
     except AnalysisException:
         return None
