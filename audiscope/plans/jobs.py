@@ -70,9 +70,18 @@ def class_sizes(labelled: DataFrame) -> tuple[int, int]:
     return int(got["p"]), int(got["n"])
 
 
-def word_vectors_job(labelled: DataFrame, out: str, **params) -> models.Word2VecModel:
-    """Fit word vectors on the tokens of all cleaned rows; saves ``out/word_vectors``."""
-    model = models.fit_word_vectors(labelled, **params)
+def word_vectors_job(labelled: DataFrame, out: str, fit_fraction: float | None = None,
+                     seed: int = config.SEED, **params) -> models.Word2VecModel:
+    """Fit word vectors on the tokens of all cleaned rows; saves ``out/word_vectors``.
+
+    With ``fit_fraction`` the vectors are learned from a seeded Bernoulli
+    sample of the rows (every row is still embedded later), which bounds the
+    training time on very large inputs.
+    """
+    rows = labelled
+    if fit_fraction is not None and fit_fraction < 1:
+        rows = sampling.bernoulli_sample(labelled, fit_fraction, seed, key_cols=SAMPLE_KEY)
+    model = models.fit_word_vectors(rows, **params)
     model.write().overwrite().save(f"{out}/word_vectors")
     return model
 
@@ -150,8 +159,9 @@ class AudienceRun:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, out: str | None = None,
-                 rules: str = config.DEFAULT_RULE_SET):
+                 rules: str = config.DEFAULT_RULE_SET, w2v_fit_fraction: float | None = None):
         self.spark = spark
+        self.w2v_fit_fraction = w2v_fit_fraction
         self.tables_dir = tables_dir
         tag = hashlib.sha1(f"{tables_dir}|{rules}".encode()).hexdigest()[:12]
         self.out = out or work_path(spark, f"audience-{tag}")
@@ -180,7 +190,7 @@ class AudienceRun:
         try:
             return models.Word2VecModel.load(path)
         except Exception:
-            return word_vectors_job(self.labelled(), self.out)
+            return word_vectors_job(self.labelled(), self.out, fit_fraction=self.w2v_fit_fraction)
 
     def training_set(self) -> DataFrame:
         return self._table("training_set", lambda: training_set_job(self.labelled(), self.word_vectors(), self.out))

@@ -51,3 +51,12 @@ def test_rules_table_limit(spark):
 
     with pytest.raises(ValueError):
         load_rule_sets(rules_df(spark), limit=3)
+
+
+def test_word_vectors_can_learn_from_a_sample(spark, sf0001):
+    run = jobs.AudienceRun(spark, sf0001, out=tempfile.mkdtemp(prefix="audiscope-run-"), w2v_fit_fraction=0.5)
+    vocab = run.word_vectors().getVectors().count()
+    all_tokens = run.labelled().select(F.explode("tokens")).distinct().count()
+    assert 0 < vocab < all_tokens
+    embedded = modelling.models.embed(run.word_vectors(), run.labelled().select("tokens"))
+    assert embedded.count() == run.labelled().count()
