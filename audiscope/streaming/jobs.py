@@ -152,7 +152,10 @@ def start_watermarked_hourly_counts(stream: DataFrame, rules: RuleSet, out: str,
 
     An hour closes when the largest event time seen has moved ``delay``
     past its end; rows arriving later are ignored, and state is dropped.
-    Closed hours are appended to the Parquet table ``out``.
+    Spark judges a row late against the watermark of the previous
+    micro-batch, so a row may still count in the batch right after the
+    watermark passed its hour.  Closed hours are appended to the Parquet
+    table ``out``.
     """
     rows, cols = _dated(stream, rules)
     rows = rows.withWatermark("posted_at", delay).dropDuplicatesWithinWatermark(list(cols))

@@ -127,3 +127,34 @@ def test_compacted_changelog_reads_the_same(spark, sf0001, landed, rules):
     jobs.compact(spark, f"{tmp}/t", ["term"], ["n"], f"{tmp}/snapshot")
     after = rows_of_spark(jobs.term_counts_table(spark, f"{tmp}/snapshot"))
     assert same_multiset(before, after)
+
+
+def test_watermark_closes_hours_and_ignores_later_rows(spark, rules):
+    from datetime import datetime, timedelta, timezone
+
+    from audiscope.sources.tables import COMMENT_SCHEMA
+
+    t0 = datetime(2020, 5, 1, 0, 0, tzinfo=timezone.utc)
+    landing = tempfile.mkdtemp(prefix="audiscope-wm-landing-")
+
+    def land(rows):
+        data = [("A", u, text, t0 + posted, t0 + arrived) for u, text, posted, arrived in rows]
+        spark.createDataFrame(data, COMMENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    # Made-up arrivals: hour 0 gets two comments, then event time moves 30 hours on.
+    land([(1, "my dog naps", timedelta(minutes=5), timedelta(minutes=6)),
+          (2, "nice clip", timedelta(minutes=20), timedelta(minutes=21))])
+    land([(3, "great video", timedelta(hours=30), timedelta(hours=30))])
+    # Spark judges lateness by the watermark of the batch before, so one more
+    # batch passes before the late row lands.
+    land([(6, "cute", timedelta(hours=31), timedelta(hours=31))])
+    # A row for hour 0 that arrives after the hour closed, then one more to move time on.
+    land([(4, "my cat", timedelta(minutes=30), timedelta(hours=31))])
+    land([(5, "wow", timedelta(hours=60), timedelta(hours=60))])
+    tmp = tempfile.mkdtemp(prefix="audiscope-out-")
+    jobs.start_watermarked_hourly_counts(comment_stream(spark, landing, 1), rules, f"{tmp}/w", f"{tmp}/ck") \
+        .awaitTermination()
+    got = {r.window_start.replace(tzinfo=timezone.utc) if r.window_start.tzinfo is None else r.window_start:
+           (r.n_comments, r.n_positive) for r in spark.read.parquet(f"{tmp}/w").collect()}
+    hour0 = [v for k, v in got.items() if k.astimezone(timezone.utc) == t0]
+    assert hour0 == [(2, 1)]
