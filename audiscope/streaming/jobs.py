@@ -66,10 +66,31 @@ def compact(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence
 
 # Transformations ---------------------------------------------------------------
 
-def cleaned_stream(stream: DataFrame) -> DataFrame:
+# Salts of the first dedup stage: copies of one row are spread over this many
+# tasks before the exact dedup sees at most this many of them.
+SPREAD = 16
+
+
+def dedup_stream(rows: DataFrame, keys: Sequence[str], spread: int | None = SPREAD) -> DataFrame:
+    """The first row of every key over the whole stream.
+
+    A streaming dedup cannot combine copies inside a task before its shuffle,
+    so a group of copies holding a large share of a batch would land on one
+    task.  With ``spread`` a first dedup on (key, random salt) splits such a
+    group over ``spread`` tasks and passes at most ``spread`` copies of a key
+    to the exact dedup on the key.  The result is the same; the price is a
+    second keyed state.
+    """
+    if spread and spread > 1:
+        salted = rows.withColumn("_salt", (F.rand() * spread).cast("int"))
+        rows = salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+    return rows.dropDuplicates(list(keys))
+
+
+def cleaned_stream(stream: DataFrame, spread: int | None = SPREAD) -> DataFrame:
     """Rows with a user and a text, the first of each stored triple, lower-cased."""
     kept = stream.select(*KEY).where(F.col("userid").isNotNull() & F.col("comment").isNotNull())
-    return kept.dropDuplicates(list(KEY)).withColumn("comment", F.lower("comment"))
+    return dedup_stream(kept, KEY, spread).withColumn("comment", F.lower("comment"))
 
 
 def labelled_stream(stream: DataFrame, rules: RuleSet) -> DataFrame:
@@ -131,7 +152,7 @@ def start_hourly_owner_comments(stream: DataFrame, rules: RuleSet, out: str, che
                                 once: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Running comments and owner comments per UTC hour of writing, late rows included."""
     rows, cols = _dated(stream, rules)
-    rows = rows.dropDuplicates(list(cols))
+    rows = dedup_stream(rows, cols)
     hourly = rows.groupBy(F.window("posted_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.count_if(rules.positive(F.lower(F.col("comment")))).alias("n_positive"))

@@ -158,3 +158,21 @@ def test_watermark_closes_hours_and_ignores_later_rows(spark, rules):
            (r.n_comments, r.n_positive) for r in spark.read.parquet(f"{tmp}/w").collect()}
     hour0 = [v for k, v in got.items() if k.astimezone(timezone.utc) == t0]
     assert hour0 == [(2, 1)]
+
+
+def test_hot_group_of_copies_is_cleaned_exactly(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from audiscope.sources.tables import COMMENT_SCHEMA
+
+    # Made-up stream: a third of all rows are copies of one comment.
+    t0 = datetime(2020, 6, 1, tzinfo=timezone.utc)
+    rows = [("Hot", 1, "My Dog!", t0, t0 + timedelta(seconds=i)) for i in range(300)]
+    rows += [("C", i, f"comment {i % 500}", t0, t0 + timedelta(seconds=i)) for i in range(600)]
+    landing = tempfile.mkdtemp(prefix="audiscope-hot-landing-")
+    spark.createDataFrame(rows, COMMENT_SCHEMA).repartition(3).write.mode("overwrite").parquet(landing)
+    tmp = tempfile.mkdtemp(prefix="audiscope-out-")
+    jobs.start_cleaning(comment_stream(spark, landing, 1), f"{tmp}/t", f"{tmp}/ck").awaitTermination()
+    got = rows_of_spark(spark.read.parquet(f"{tmp}/t"))
+    want = rows_of_spark(cleaning.clean_comments(spark.createDataFrame(rows, COMMENT_SCHEMA)))
+    assert len(got) == 601 and same_multiset(got, want)
