@@ -5,18 +5,20 @@ file is its lines in line_no order joined by line feeds, a carriage return
 ending a line dropped.  Fields are comma-separated; a field in double quotes
 may hold commas and line feeds, and a doubled quote inside it is one quote.
 
-Records are rebuilt with a window over each file's lines: a line ends a
-record when the number of quote characters so far in the file is even, and
-an empty line outside quotes is skipped.  A file is one window partition,
-as it would be one task for any reader of an unsplittable text file; the
-records are then grouped on the same partitioning, with no further shuffle.
+Records are rebuilt from running totals over each file's lines: a line
+ends a record when the number of quote characters so far in the file is
+even, and an empty line outside quotes is skipped.  The running totals are
+computed over range partitions of (file, line), so a file of any size is
+split over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audiscope.operators.ordering import with_grouped_running_total
+
 EXPECTED_FIELDS = 3
 HEADER_REPEAT = "header_repeat"
 BAD_FIELD_COUNT = "bad_field_count"
@@ -40,23 +42,25 @@ def physical_lines(lines: DataFrame) -> DataFrame:
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """CSV records: file_name, record_no (0 is the header), first_line, text."""
+    """CSV records: file_name, record_no (0 is the header), first_line, text.
+
+    Two running totals per file, both split over range partitions so one
+    very large file does not load one task: the quote characters up to each
+    line, and the record ends before it.
+    """
     phys = physical_lines(lines)
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    by_line = Window.partitionBy("file_name").orderBy("line_no")
-    upto = by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = by_line.rowsBetween(Window.unboundedPreceding, -1)
-    staged = (phys.withColumn("_q", quotes)
-              .withColumn("_cum", F.sum("_q").over(upto))
-              .withColumn("_blank", (F.col("line") == "") & ((F.col("_cum") - F.col("_q")) % 2 == 0))
+    order = [F.col("line_no")]
+    staged = with_grouped_running_total(phys.withColumn("_q", quotes), ["file_name"], order, "_q", "_cum")
+    staged = (staged.withColumn("_blank", (F.col("line") == "") & ((F.col("_cum") - F.col("_q")) % 2 == 0))
               .withColumn("_ends", (F.col("_cum") % 2 == 0) & ~F.col("_blank")))
-    staged = staged.withColumn(
-        "record_no", F.coalesce(F.sum(F.col("_ends").cast("int")).over(before), F.lit(0)).cast("bigint"))
+    staged = with_grouped_running_total(staged, ["file_name"], order, F.col("_ends").cast("long"), "record_no",
+                                        inclusive=False)
     kept = staged.where(~F.col("_blank"))
     grouped = kept.groupBy("file_name", "record_no").agg(
         F.min("line_no").alias("first_line"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
-    return grouped.select("file_name", "record_no", "first_line",
+    return grouped.select("file_name", F.col("record_no").cast("bigint"), "first_line",
                           F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"))
 
 
@@ -88,10 +92,9 @@ def valid_userid(field: Column) -> Column:
 def validated(lines: DataFrame) -> DataFrame:
     """Records after the header with fields, raw text and a reject reason (null if good)."""
     recs = records(lines).withColumn("fields", split_fields(F.col("text")))
-    by_file = Window.partitionBy("file_name").orderBy("record_no")
-    recs = recs.withColumn("_header", F.first(F.when(F.col("record_no") == 0, F.col("fields")), True).over(
-        by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    body = recs.where(F.col("record_no") > 0).withColumn("_userid_field", F.col("fields")[1])
+    headers = recs.where(F.col("record_no") == 0).select("file_name", F.col("fields").alias("_header"))
+    body = (recs.where(F.col("record_no") > 0).join(headers, "file_name", "left")
+            .withColumn("_userid_field", F.col("fields")[1]))
     reason = (F.when(F.col("fields") == F.col("_header"), F.lit(HEADER_REPEAT))
               .when(F.size("fields") != EXPECTED_FIELDS, F.lit(BAD_FIELD_COUNT))
               .when(~valid_userid(F.col("_userid_field")), F.lit(BAD_USERID)))
