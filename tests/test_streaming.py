@@ -176,3 +176,13 @@ def test_hot_group_of_copies_is_cleaned_exactly(spark):
     got = rows_of_spark(spark.read.parquet(f"{tmp}/t"))
     want = rows_of_spark(cleaning.clean_comments(spark.createDataFrame(rows, COMMENT_SCHEMA)))
     assert len(got) == 601 and same_multiset(got, want)
+
+
+def test_streaming_creator_counts_match_sql(spark, sf0001):
+    from audiscope.plans import sql
+    from audiscope.streaming import reports as streaming_reports
+    from tests.conftest import duck, rows_of_sql
+
+    got = rows_of_spark(streaming_reports.streaming_creator_owner_counts(spark, sf0001))
+    want = rows_of_sql(duck(sf0001), sql.load("creator_owner_counts"))
+    assert same_multiset(got, want)
