@@ -7,10 +7,11 @@ import os
 
 import pytest
 
-from audiscope.plans import reports, sql
+from audiscope.plans import csv_ingest, reports, sql
 from tests.conftest import data_root, duck, rows_of_spark, rows_of_sql, same_multiset
 
-REPORTS = [n for n in sql.names() if hasattr(reports, n)]
+PLANS = {n: getattr(m, n) for m in (reports, csv_ingest) for n in sql.names() if hasattr(m, n)}
+REPORTS = sorted(PLANS)
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +21,7 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql(spark, sf001, con, name):
-    got = rows_of_spark(getattr(reports, name)(spark, sf001))
+    got = rows_of_spark(PLANS[name](spark, sf001))
     want = rows_of_sql(con, sql.load(name))
     assert len(got) == len(want)
     assert same_multiset(got, want)
@@ -36,7 +37,7 @@ def odd_dir():
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
-    got = rows_of_spark(getattr(reports, name)(spark, odd_dir))
+    got = rows_of_spark(PLANS[name](spark, odd_dir))
     want = rows_of_sql(duck(odd_dir), sql.load(name))
     assert len(got) == len(want)
     assert same_multiset(got, want)
