@@ -60,3 +60,26 @@ def test_word_vectors_can_learn_from_a_sample(spark, sf0001):
     assert 0 < vocab < all_tokens
     embedded = modelling.models.embed(run.word_vectors(), run.labelled().select("tokens"))
     assert embedded.count() == run.labelled().count()
+
+
+def test_whole_job_obeys_its_laws(spark, sf0001):
+    from audiscope.functions.text import stop_words
+
+    run = jobs.AudienceRun(spark, sf0001, out=tempfile.mkdtemp(prefix="audiscope-run-"))
+    metrics = run.model_metrics().collect()
+    assert sorted(r.model for r in metrics) == ["boosted_trees", "logistic", "random_forest"]
+    test_rows = run.split()[1].count()
+    assert all(r.tp + r.fp + r.tn + r.fn == test_rows for r in metrics)
+    f = run.owner_fraction().first()
+    assert f.n_positive_users <= f.n_audience_users <= f.n_users
+    assert run.audience_users().count() == f.n_audience_users
+    scored = run.scored_unknown()
+    assert scored.count() == run.labelled().where(F.col("cohort") == "unknown").count()
+    predicted = scored.where(F.col("prediction") == 1.0).count()
+    positives = run.labelled().where(F.col("is_positive")).count()
+    creators = run.owner_creators()
+    assert creators.agg(F.sum("n_comments")).first()[0] == positives + predicted
+    ranks = [r.rank for r in creators.collect()]
+    assert sorted(ranks) == list(range(1, len(ranks) + 1))
+    listed = set(stop_words())
+    assert not any(r.term in listed for r in run.owner_terms().collect())
