@@ -65,7 +65,7 @@ def row_counts(raw: DataFrame) -> DataFrame:
     per_triple = (raw.select(*KEY, non_null.alias("_kept"))
                   .groupBy(*KEY, "_kept").agg(F.count(F.lit(1)).alias("_n")))
     return per_triple.agg(
-        F.sum("_n").cast("bigint").alias("n_raw"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_raw"),
         F.coalesce(F.sum(F.when(F.col("_kept"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_non_null"),
         F.count_if(F.col("_kept")).cast("bigint").alias("n_clean"),
     )

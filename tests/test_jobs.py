@@ -83,3 +83,19 @@ def test_whole_job_obeys_its_laws(spark, sf0001):
     assert sorted(ranks) == list(range(1, len(ranks) + 1))
     listed = set(stop_words())
     assert not any(r.term in listed for r in run.owner_terms().collect())
+
+
+def test_reports_on_empty_comments(spark):
+    from audiscope.plans import reports
+
+    folder = write_tables(spark, tempfile.mkdtemp(prefix="audiscope-tables-"), comments=comments_df(spark, []))
+    assert {r.cohort: r.n_rows for r in reports.cohort_counts(spark, folder).collect()} == {
+        "positive": 0, "negative": 0, "unknown": 0}
+    users = reports.distinct_users(spark, folder).first()
+    assert users.n_users == 0 and users.positive_user_share is None
+    assert reports.rule_creator_ranking(spark, folder).count() == 0
+    assert reports.top_terms(spark, folder).count() == 0
+    assert reports.sample_rows(spark, folder).count() == 0
+    assert reports.downsample_negatives(spark, folder).count() == 0
+    counts = reports.row_counts(spark, folder).first()
+    assert (counts.n_raw, counts.n_non_null, counts.n_clean) == (0, 0, 0)
