@@ -99,3 +99,8 @@ def test_reports_on_empty_comments(spark):
     assert reports.downsample_negatives(spark, folder).count() == 0
     counts = reports.row_counts(spark, folder).first()
     assert (counts.n_raw, counts.n_non_null, counts.n_clean) == (0, 0, 0)
+    for name in ("approx_top_terms", "creator_top_terms", "owner_term_lift", "approx_token_count_quantiles",
+                 "approx_distinct_users_per_creator", "phrase_hit_counts"):
+        rows = getattr(reports, name)(spark, folder).collect()
+        assert all(getattr(r, "n_rows", 0) == 0 for r in rows), name
+    assert reports.comment_length_profile(spark, folder).where("n_rows > 0 OR avg_tokens IS NOT NULL").count() == 0
