@@ -56,12 +56,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFram
             .drop("_part", "_local", "_offset"))
 
 
-def in_chunks(texts: Iterable[str | None], limit: int = CHUNK_CHARS) -> Iterator[list[str]]:
-    """Runs of whole texts of about ``limit`` characters; null counts as empty."""
-    run: list[str] = []
+def in_chunks(texts: Iterable, limit: int = CHUNK_CHARS, empty: str | bytes = "") -> Iterator[list]:
+    """Runs of whole texts of about ``limit`` characters; null counts as ``empty``."""
+    run: list = []
     size = 0
     for text in texts:
-        run.append(text or "")
+        run.append(text or empty)
         size += len(run[-1]) + 100
         if size >= limit:
             yield run
