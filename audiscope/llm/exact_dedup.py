@@ -111,8 +111,11 @@ def group_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of equal texts; columns stay as they are."""
-    dropped = group_copies(docs).where(~F.col("kept")).select("doc_id")
+    """``docs`` with only the smallest doc_id of each group of equal texts; columns stay as they are.
+
+    Where rows share a doc_id, they go only if each of them is a copy of another id's row.
+    """
+    dropped = group_copies(docs).groupBy("doc_id").agg(F.max("kept").alias("_kept")).where("NOT _kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -250,8 +250,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each near-duplicate group; columns stay as they are."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    """``docs`` with only the smallest doc_id of each near-duplicate group; columns stay as they are.
+
+    Where rows share a doc_id, they go only if each of them belongs to another id's group.
+    """
+    dropped = (near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("_least"), F.max(
+        F.expr("doc_id = component_id")).alias("_kept")).where("_least IS NOT NULL AND NOT _kept").select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
