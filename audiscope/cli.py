@@ -2,7 +2,7 @@
 
     python -m audiscope list
     python -m audiscope run REPORT --tables DIR --out PATH [--format parquet]
-    python -m audiscope job --tables DIR --out DIR
+    python -m audiscope job --tables DIR --out DIR [--model NAME]
 
 On a cluster, submit with spark-submit; the session is taken from the
 environment (``SparkSession.builder.getOrCreate()``).
@@ -15,6 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from audiscope.operators import models
 from audiscope.plans import csv_ingest, modelling, reports
 from audiscope.plans.jobs import AudienceRun
 from audiscope.streaming import reports as streaming
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="run the whole audience job, writing every step below --out")
     job.add_argument("--tables", required=True)
     job.add_argument("--out", required=True)
+    job.add_argument("--model", choices=models.MODEL_NAMES, default=models.BOOSTED_TREES,
+                     help="classifier that scores the unknown comments")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -59,10 +62,11 @@ def main(argv: list[str] | None = None) -> int:
         df = reports_by_name[args.report](spark, args.tables)
         df.write.mode("overwrite").format(args.format).save(args.out)
         return 0
-    run_all = AudienceRun(spark, args.tables, out=args.out)
+    run_all = AudienceRun(spark, args.tables, out=args.out, scorer=args.model)
     for step in (run_all.model_metrics, run_all.owner_fraction, run_all.owner_terms, run_all.owner_creators,
                  run_all.audience_users):
         step()
+    print(run_all.out)
     return 0
 
 

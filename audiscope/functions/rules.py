@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +27,6 @@ NEGATIVE = "negative"
 UNKNOWN = "unknown"
 COHORTS = (POSITIVE, NEGATIVE, UNKNOWN)
 
-# Phrase lists up to this size become one OR of substring tests.  The rules
-# table is configuration, so reading it on the driver is bounded by this.
-MAX_INLINE_PHRASES = 4096
-
 
 @dataclass(frozen=True)
 class RuleSet:
@@ -88,23 +86,21 @@ def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     terms = [text.contains(F.lit(p)) for p in dict.fromkeys(phrases)]
     if not terms:
         return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False))
-    out = terms[0]
-    for term in terms[1:]:
-        out = out | term
-    return out
+    # Joined in pairs, so that the expression stays shallow for long lists.
+    while len(terms) > 1:
+        terms = [reduce(or_, terms[i:i + 2]) for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
-def load_rule_sets(rules: DataFrame, limit: int = MAX_INLINE_PHRASES) -> dict[str, RuleSet]:
+def load_rule_sets(rules: DataFrame) -> dict[str, RuleSet]:
     """Read a rules table (rule_set, kind, phrase) into rule sets.
 
-    Repeated phrases count once.  The table is configuration: reading it
-    stops with an error beyond ``limit`` rows.
+    Repeated phrases count once.  The table is configuration and is
+    read whole on the driver.
     """
     listed = rules.select("rule_set", "kind", "phrase").where(
         F.col("rule_set").isNotNull() & F.col("kind").isNotNull() & F.col("phrase").isNotNull())
-    rows = listed.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"rules table holds more than {limit} rules")
+    rows = listed.distinct().collect()
     sets: dict[str, dict[str, list[str]]] = {}
     for row in rows:
         sets.setdefault(row["rule_set"], {OWNER: [], EXCLUDE: []}).setdefault(row["kind"], []).append(row["phrase"])

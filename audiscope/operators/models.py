@@ -40,27 +40,19 @@ MODEL_CLASSES = {
 
 # Training partitions of Word2Vec: each holds a copy of the model, and the
 # copies are summed on every iteration, so more partitions cost memory and
-# traffic while fewer cost time.
-MAX_W2V_PARTITIONS = 32
-
-
-def default_w2v_partitions(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    try:
-        parallelism = spark.sparkContext.defaultParallelism
-    except Exception:
-        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(parallelism, MAX_W2V_PARTITIONS))
+# traffic while fewer cost time.  The number is fixed, so that a seed gives the
+# same vectors on every cluster.
+W2V_PARTITIONS = 32
 
 
 def fit_word_vectors(rows: DataFrame, tokens_col: str = "tokens", size: int = config.VECTOR_SIZE,
                      min_count: int = 1, window: int = config.WINDOW_SIZE, seed: int = config.MODEL_SEED,
-                     num_partitions: int | None = None, max_iter: int = 1) -> Word2VecModel:
+                     num_partitions: int = W2V_PARTITIONS, max_iter: int = 1) -> Word2VecModel:
     """Skip-gram word vectors over the token lists of ``rows``.
 
-    ``num_partitions`` defaults to the cluster's parallelism, at most 32.
+    The vocabulary is held on the driver and sent to every executor, as
+    Spark's implementation does.
     """
-    num_partitions = num_partitions or default_w2v_partitions(rows)
     w2v = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, seed=seed,
                    numPartitions=num_partitions, maxIter=max_iter, inputCol=tokens_col, outputCol="_vector")
     return w2v.fit(rows.select(tokens_col))

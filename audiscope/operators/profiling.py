@@ -47,17 +47,17 @@ def _cohort_counts(prefix: str = "n_") -> list[Column]:
     return [F.count_if(F.col("cohort") == c).cast("bigint").alias(f"{prefix}{c}") for c in COHORTS]
 
 
-def creator_owner_lift(labelled: DataFrame, min_users: int = 20) -> DataFrame:
+def creator_owner_lift(labelled: DataFrame) -> DataFrame:
     """Creators whose audience over-indexes on owners.
 
-    Per creator with at least ``min_users`` distinct commenters: n_users,
+    Per creator: n_users (distinct commenters),
     n_positive_users, share and lift = share / (owner share of all
     commenters), ranked by lift, then users, then creator_name.  A lift of 2
     means owners are twice as common among its commenters as overall; unlike
     raw counts, it does not simply favour the largest channels.
     """
     overall = distinct_users(labelled).select("positive_user_share").scalar()
-    shares = creator_owner_share(labelled).where(F.col("n_users") >= min_users)
+    shares = creator_owner_share(labelled)
     with_lift = shares.withColumn("lift", F.try_divide(F.col("share"), overall))
     order = [F.desc_nulls_last("lift"), F.desc("n_users"), F.asc_nulls_last("creator_name")]
     return with_rank(with_lift, order).select("rank", "creator_name", "n_users", "n_positive_users", "share", "lift")

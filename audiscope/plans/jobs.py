@@ -26,7 +26,7 @@ from audiscope.functions.text import stop_words, without_stop_words
 from audiscope.operators import audience, cleaning, evaluation, labelling, models, sampling, terms
 from audiscope.plans.base import rule_set
 from audiscope.session import work_path
-from audiscope.sources.tables import read_comments
+from audiscope.sources.tables import COMMENTS, read_comments, table_state
 
 COMMENT_COLS = ("creator_name", "userid", "comment")
 SAMPLE_KEY = ("row_key", "creator_name", "userid", "comment")
@@ -42,10 +42,23 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         spark.read.text(f"{path}/_SUCCESS")
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _model_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved at ``path``; its data, written last, tells."""
+    try:
+        spark.read.text(f"{path}/data/_SUCCESS")
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 # Steps -----------------------------------------------------------------------
 
 def comment_cleaning_job(raw: DataFrame, out: str) -> DataFrame:
@@ -70,18 +83,9 @@ def class_sizes(labelled: DataFrame) -> tuple[int, int]:
     return int(got["p"]), int(got["n"])
 
 
-def word_vectors_job(labelled: DataFrame, out: str, fit_fraction: float | None = None,
-                     seed: int = config.SEED, **params) -> models.Word2VecModel:
-    """Fit word vectors on the tokens of all cleaned rows; saves ``out/word_vectors``.
-
-    With ``fit_fraction`` the vectors are learned from a seeded Bernoulli
-    sample of the rows (every row is still embedded later), which bounds the
-    training time on very large inputs.
-    """
-    rows = labelled
-    if fit_fraction is not None and fit_fraction < 1:
-        rows = sampling.bernoulli_sample(labelled, fit_fraction, seed, key_cols=SAMPLE_KEY)
-    model = models.fit_word_vectors(rows, **params)
+def word_vectors_job(labelled: DataFrame, out: str, **params) -> models.Word2VecModel:
+    """Fit word vectors on the tokens of all cleaned rows; saves ``out/word_vectors``."""
+    model = models.fit_word_vectors(labelled, **params)
     model.write().overwrite().save(f"{out}/word_vectors")
     return model
 
@@ -152,20 +156,25 @@ def owner_rows(labelled: DataFrame, scored: DataFrame) -> DataFrame:
 # A run over one copy of the tables -----------------------------------------
 
 class AudienceRun:
-    """The steps over one tables folder, written below ``out``.
+    """The steps over one tables folder, written to a folder of their own below ``out``.
 
-    By default ``out`` is a folder of the application below the shared
-    checkpoint folder, so reports of one application share the models.
+    That folder is named after the state of the input files, the rules and
+    the settings.  A later run with the same inputs reads what is there; any
+    change of them gives a new folder and fresh results.  By default ``out``
+    is a folder of the application below the shared checkpoint folder.
+    ``scorer`` names the classifier that scores the unknown comments.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, out: str | None = None,
-                 rules: str = config.DEFAULT_RULE_SET, w2v_fit_fraction: float | None = None):
+                 rules: str = config.DEFAULT_RULE_SET, scorer: str = models.BOOSTED_TREES):
         self.spark = spark
-        self.w2v_fit_fraction = w2v_fit_fraction
         self.tables_dir = tables_dir
-        tag = hashlib.sha1(f"{tables_dir}|{rules}".encode()).hexdigest()[:12]
-        self.out = out or work_path(spark, f"audience-{tag}")
         self.rules_name = rules
+        self.scorer = scorer
+        settings = {k: v for k, v in vars(config).items() if k.isupper()}
+        state = [table_state(spark, tables_dir, COMMENTS), self.rules(), scorer, sorted(settings.items())]
+        tag = hashlib.sha1(repr(state).encode()).hexdigest()[:12]
+        self.out = f"{(out or work_path(spark)).rstrip('/')}/audience-{tag}"
 
     def _table(self, name: str, build) -> DataFrame:
         got = _read(self.spark, f"{self.out}/{name}")
@@ -187,10 +196,9 @@ class AudienceRun:
 
     def word_vectors(self) -> models.Word2VecModel:
         path = f"{self.out}/word_vectors"
-        try:
+        if _model_saved(self.spark, path):
             return models.Word2VecModel.load(path)
-        except Exception:
-            return word_vectors_job(self.labelled(), self.out, fit_fraction=self.w2v_fit_fraction)
+        return word_vectors_job(self.labelled(), self.out)
 
     def training_set(self) -> DataFrame:
         return self._table("training_set", lambda: training_set_job(self.labelled(), self.word_vectors(), self.out))
@@ -199,10 +207,10 @@ class AudienceRun:
         return split_training_set(self.training_set())
 
     def model(self, name: str):
-        try:
-            return models.MODEL_CLASSES[name].load(f"{self.out}/models/{name}")
-        except Exception:
-            return fit_model_job(name, self.split()[0], self.out)
+        path = f"{self.out}/models/{name}"
+        if _model_saved(self.spark, path):
+            return models.MODEL_CLASSES[name].load(path)
+        return fit_model_job(name, self.split()[0], self.out)
 
     def holdout(self, name: str) -> DataFrame:
         return self._table(f"holdout/{name}", lambda: score_holdout_job(name, self.model(name), self.split()[1],
@@ -232,7 +240,7 @@ class AudienceRun:
 
     def scored_unknown(self) -> DataFrame:
         return self._table("scored_unknown", lambda: unknown_scoring_job(
-            self.labelled(), self.word_vectors(), self.model(models.BOOSTED_TREES), self.out))
+            self.labelled(), self.word_vectors(), self.model(self.scorer), self.out))
 
     def owner_fraction(self) -> DataFrame:
         return self._table("owner_fraction", lambda: _write(

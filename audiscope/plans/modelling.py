@@ -98,12 +98,12 @@ def audience_user_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AudienceRun(spark, tables_dir).audience_users()
 
 
-def owner_audience_end_to_end(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+def owner_audience_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job in one call, summarised as (section, item, value) rows.
 
     Sections: 'model' (hold-out AUC and accuracy per classifier),
-    'fraction' (the owner shares), 'term' and 'creator' (the first ``top``
-    of each ranking, valued by count).
+    'fraction' (the owner shares), 'term' and 'creator' (each
+    ranking, valued by count).
     """
     run = AudienceRun(spark, tables_dir)
     metrics = run.model_metrics()
@@ -118,10 +118,10 @@ def owner_audience_end_to_end(spark: SparkSession, tables_dir: str, top: int = 1
         F.struct(F.lit("fraction").alias("section"), F.lit("user_fraction").alias("item"),
                  F.col("user_fraction").alias("value")),
     )))
-    term_rows = run.owner_terms().where(F.col("rank") <= top).select(
+    term_rows = run.owner_terms().select(
         F.lit("term").alias("section"), F.col("term").alias("item"), F.col("n").cast("double").alias("value"))
-    creator_rows = run.owner_creators().where(F.col("rank") <= top).select(
-        F.lit("creator").alias("section"), F.coalesce("creator_name", F.lit("")).alias("item"),
+    creator_rows = run.owner_creators().select(
+        F.lit("creator").alias("section"), F.col("creator_name").alias("item"),
         F.col("n_comments").cast("double").alias("value"))
     return model_rows.unionByName(fraction_rows).unionByName(term_rows).unionByName(creator_rows)
 

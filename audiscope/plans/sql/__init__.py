@@ -43,5 +43,16 @@ def load(name: str) -> str:
     return text
 
 
+def statements() -> dict[str, str]:
+    """Every statement by name; those with a stop list are left out where Spark's list cannot be read."""
+    found = {}
+    for name in names():
+        try:
+            found[name] = load(name)
+        except FileNotFoundError:
+            continue
+    return found
+
+
 def names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -30,7 +30,6 @@ per_creator AS (
            count(DISTINCT CASE WHEN is_positive THEN userid END) AS n_positive_users
     FROM cohorts
     GROUP BY creator_name
-    HAVING count(DISTINCT userid) >= 20
 ),
 lifted AS (
     SELECT p.*, p.n_positive_users / p.n_users AS share,

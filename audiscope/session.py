@@ -3,6 +3,7 @@ folder that jobs use for checkpoints and written tables."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -55,6 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="audiscope-checkpoints-"))
     return sc.getCheckpointDir()

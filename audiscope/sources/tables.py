@@ -8,6 +8,7 @@ reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMENTS = "video_comments"
 RULES = "audience_rules"
@@ -29,6 +30,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str | No
     return reader.parquet(table_path(tables_dir, name))
 
 
+def table_state(spark: SparkSession, tables_dir: str, name: str) -> list[tuple]:
+    """A digest of the table's files (paths, sizes, times): it changes whenever they do.  Their contents are not read."""
+    files = spark.read.format("binaryFile").load(table_path(tables_dir, name))
+    digest = F.xxhash64("path", "length", "modificationTime")
+    return [tuple(r) for r in files.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum("length")).collect()]
+
+
 def read_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw comments: creator_name, userid, comment, posted_at, ingested_at."""
     return read_table(spark, tables_dir, COMMENTS, COMMENT_SCHEMA)

@@ -46,20 +46,30 @@ def test_incremental_merge_is_insert_only_and_idempotent(spark, sf001):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
-def test_rules_table_limit(spark):
-    from audiscope.functions.rules import load_rule_sets
+def test_long_phrase_lists_match_like_short_ones(spark):
+    from audiscope.functions.rules import contains_any
 
-    with pytest.raises(ValueError):
-        load_rule_sets(rules_df(spark), limit=3)
+    phrases = [f"phrase {i}." for i in range(6000)]
+    rows = spark.createDataFrame([("has phrase 5999. in it",), ("has none",), (None,)], "text string")
+    assert [r[0] for r in rows.select(contains_any(F.col("text"), phrases)).collect()] == [True, False, None]
 
 
-def test_word_vectors_can_learn_from_a_sample(spark, sf0001):
-    run = jobs.AudienceRun(spark, sf0001, out=tempfile.mkdtemp(prefix="audiscope-run-"), w2v_fit_fraction=0.5)
-    vocab = run.word_vectors().getVectors().count()
-    all_tokens = run.labelled().select(F.explode("tokens")).distinct().count()
-    assert 0 < vocab < all_tokens
-    embedded = modelling.models.embed(run.word_vectors(), run.labelled().select("tokens"))
-    assert embedded.count() == run.labelled().count()
+def test_changed_inputs_give_fresh_results(spark):
+    out = tempfile.mkdtemp(prefix="audiscope-run-")
+    folder = write_tables(spark, tempfile.mkdtemp(prefix="audiscope-tables-"))
+    first = jobs.AudienceRun(spark, folder, out=out)
+    assert first.cleaned().count() == 11
+    assert jobs.AudienceRun(spark, folder, out=out).out == first.out
+    later = comments_df(spark, EDGE_COMMENTS).withColumn("comment", F.concat(F.lit("later "), "comment"))
+    later.write.mode("append").parquet(f"{folder}/video_comments.parquet")
+    appended = jobs.AudienceRun(spark, folder, out=out)
+    assert appended.cleaned().count() > 11
+    owners = appended.labelled().where("is_positive").count()
+    more = spark.createDataFrame([("pets", "owner", "later")], "rule_set string, kind string, phrase string")
+    more.write.mode("append").parquet(f"{folder}/audience_rules.parquet")
+    assert jobs.AudienceRun(spark, folder, out=out).labelled().where("is_positive").count() > owners
+    other = write_tables(spark, tempfile.mkdtemp(prefix="audiscope-tables-"))
+    assert jobs.AudienceRun(spark, other, out=out).cleaned().count() == 11
 
 
 def test_whole_job_obeys_its_laws(spark, sf0001):
