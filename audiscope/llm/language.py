@@ -31,6 +31,10 @@ REMEMBERED = 400_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def _has_letter(word: str) -> bool:
+    return any(map(str.isalpha, word))
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies of words and n-grams, one value per language."""
@@ -61,7 +65,8 @@ class LanguageModel:
         """Remember the summed score of each token's words, and how many words it has."""
         rows = np.zeros((len(tokens), len(self.languages) + 1))
         for row, token in zip(rows, tokens):
-            for word in _LETTERS.findall(token.lower()):
+            # Signs such as one half or a circled number match the pattern, too, but are no letters.
+            for word in filter(_has_letter, _LETTERS.findall(token.lower())):
                 row[:-1] += self.word_score(word)
                 row[-1] += 1
         self.known.update(zip(tokens, range(len(self.known), len(self.known) + len(tokens))))
