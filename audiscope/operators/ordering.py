@@ -76,33 +76,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     first = df.orderBy(*order).limit(k)
     return first.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def with_grouped_running_total(df: DataFrame, groups: Sequence[str], order: Sequence[Column], value: Column | str,
-                               out_col: str, inclusive: bool = True,
-                               num_partitions: int | None = None) -> DataFrame:
-    """Add, per group, the running total of ``value`` in the order ``order``.
-
-    Rows are range-partitioned on (groups, order), so one very large group
-    is split over many partitions; each partition adds the totals of the
-    same group in the partitions before it.  With ``inclusive`` off the
-    current row is left out of its own total.
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    value_col = F.col(value) if isinstance(value, str) else value
-    keys = [F.col(g) for g in groups]
-    staged = (df.withColumn("_value", value_col)
-              .repartitionByRange(n, *keys, *order)
-              .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
-    totals = staged.groupBy(_PART, *groups).agg(F.sum("_value").alias("_total"))
-    earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PART, *groups, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    frame = Window.partitionBy(_PART, *groups).orderBy(*order)
-    frame = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    local = F.coalesce(F.sum("_value").over(frame), F.lit(0))
-    return (staged.join(offsets, [_PART, *groups])
-            .withColumn(out_col, F.col("_offset") + local)
-            .drop(_PART, "_offset", "_value"))

@@ -1,10 +1,7 @@
 """Approximate operators with stated error bounds.
 
-* ``heavy_hitters``: Misra-Gries frequent items.  Each task keeps at most
-  ``k`` counters over its rows (one pass, bounded memory); the summaries
-  of all tasks are added by term and reduced once more.  Summaries of this
-  kind merge without losing their bound: every estimate is low by at most
-  T / (k + 1), for T occurrences in all.
+* ``heavy_hitters``: frequent terms by Spark's mergeable frequent-items
+  sketch, in one pass and bounded memory.
 * ``approx_distinct_users_per_creator``: HyperLogLog++ per creator.
 * ``token_count_quantiles``: Greenwald-Khanna style percentiles per cohort.
 """
@@ -13,57 +10,32 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiscope.functions.rules import POSITIVE
-from audiscope.session import checkpoint_dir
 
-
-def _misra_gries(k: int):
-    """Per task: at most k counters, plus one row with a null term holding the
-    task's number of occurrences."""
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            seen = batch["term"].value_counts()
-            counts = counts.add(seen, fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"term": [*counts.index.astype(str), None],
-                            "n": [*counts.to_numpy(dtype="int64").tolist(), total]})
-    return summarize
+_SKETCH_ERROR = 3.5
 
 
 def heavy_hitters(rows: DataFrame, support: float = 0.001, error: float = 0.0005,
                   terms_col: str = "terms") -> DataFrame:
     """Terms that make up at least ``support`` of all term occurrences.
 
-    Every term with n >= support*T is reported, no term with
-    n < (support - error)*T is, and each estimate n_est is within error*T/2
-    of the exact count.  Output: term, n_est (not ordered).
+    Of T occurrences, every term with n >= support*T is reported, no term
+    with n < (support - error)*T is, and each estimate n_est is at most
+    error*T above the exact count.  Output: term, n_est (not ordered).
     """
     if not 0 < error < support < 1:
         raise ValueError("need 0 < error < support < 1")
-    k = math.ceil(2.0 / error)
-    terms = rows.select(F.explode_outer(terms_col).alias("term")).where(F.col("term").isNotNull())
-    summaries = terms.mapInPandas(_misra_gries(k), schema="term string, n long")
-    # At most k rows per task: pinned once so the cut and the estimates
-    # below read the same summaries instead of recomputing them.
-    checkpoint_dir(rows.sparkSession)
-    merged = summaries.groupBy("term").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    total = merged.where(F.col("term").isNull()).select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-    merged = merged.where(F.col("term").isNotNull())
-    # The (k+1)-th largest merged counter, or 0 when there are at most k.
-    top = merged.orderBy(F.desc("n")).limit(k + 1)
-    cut = top.select(F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0))).scalar()
-    est = merged.select("term", (F.col("n") - cut).alias("n_est"))
-    return est.where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(support - error) * total)).select(
-        "term", F.col("n_est").cast("bigint"))
+    # A frequent-items sketch of m counters is off by 3.5/m of all occurrences at most.
+    tracked = math.ceil(_SKETCH_ERROR / error)
+    # No more terms than this can reach the support, by their estimates.
+    reported = math.ceil(1 / (support - error))
+    found = (rows.select(F.explode_outer(terms_col).alias("term")).where(F.col("term").isNotNull())
+             .agg(F.expr(f"approx_top_k(term, {reported}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total")))
+    return (found.select("_total", F.inline("_top").alias("term", "n_est"))
+            .where(F.col("n_est") >= support * F.col("_total")).select("term", "n_est"))
 
 
 def approx_distinct_users_per_creator(labelled: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -31,6 +31,14 @@ FILES = {
     "b.csv": [line + "\r" for line in ["creator_name,userid,comment", "X,1,crlf row", 'Y,2,"quoted, comma"']],
 }
 
+# Made-up, deliberately malformed lines: quotes inside plain fields, text after
+# a closing quote, two carriage returns, and a quoted field that never closes.
+MALFORMED = {
+    "c.csv": ["creator_name,userid,comment", 'E,5,5" tall', 'F,6,next "record" here', '"cut"tail,7,"a"b"c",', ",,",
+              'G,8,"spans', '', '"" two, lines', 'and ends" x', '"",""', ',"', 'x,",",y"', "", 'H,9,"open, to the end', "of file,"],
+    "d.csv": ["creator_name,userid,comment"] + [line for i in range(60) for line in (f'A,{i},"open', f'mid, {i} "" "', f'5" B,{i},x"y')],
+}
+
 
 def _lines(spark, files=FILES):
     rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
@@ -54,6 +62,20 @@ def test_records_match_python_csv(spark):
     assert got == _python_records()
 
 
+def test_malformed_records_match_python_csv(spark):
+    got = {(r.file_name, r.record_no): tuple("" if f is None else f for f in r.fields)
+           for r in csv_export.scan(_lines(spark, MALFORMED)).collect()}
+    assert got == _python_records(MALFORMED)
+
+
+def test_line_ends_and_odd_user_ids(spark):
+    # Made-up lines: one of two carriage returns is dropped; an id that ends in a line feed is no number.
+    files = {"e.csv": ["creator_name,userid,comment", "A,1,two\r\r", 'B,"2', '",x']}
+    checked = {r.record_no: r for r in csv_export.validated(_lines(spark, files)).collect()}
+    assert checked[1].fields[2] == "two\r"
+    assert (checked[2].fields[1], checked[2].reason) == ("2\n", "bad_userid")
+
+
 def test_empty_unquoted_is_null_and_quoted_empty_is_empty(spark):
     got = {(r.file_name, r.record_no): r.fields for r in csv_export.scan(_lines(spark)).collect()}
     assert got[("a.csv", 3)] == ["Pelri Vlogs", None, "plain text"]

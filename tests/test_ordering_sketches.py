@@ -79,16 +79,3 @@ def test_quantiles_rank_error(spark, sf001):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
-
-
-def test_grouped_running_total_splits_a_large_group(spark):
-    # Made-up rows: one group holds most rows, so it spans several range partitions.
-    rows = [("big", i, i % 3) for i in range(3000)] + [(f"g{i % 7}", i, 1) for i in range(300)]
-    df = spark.createDataFrame(rows, "g string, pos long, v long")
-    for inclusive in (True, False):
-        got = {(r.g, r.pos, r.t) for r in ordering.with_grouped_running_total(
-            df, ["g"], [F.col("pos")], "v", "t", inclusive=inclusive, num_partitions=6).collect()}
-        frame = Window.partitionBy("g").orderBy("pos").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-        want = {(r.g, r.pos, r.t) for r in df.withColumn("t", F.coalesce(F.sum("v").over(frame), F.lit(0))).collect()}
-        assert got == want
