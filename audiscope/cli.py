@@ -2,7 +2,7 @@
 
     python -m audiscope list
     python -m audiscope run REPORT --tables DIR --out PATH [--format parquet]
-    python -m audiscope job --tables DIR --out DIR [--model NAME]
+    python -m audiscope job --tables DIR --out DIR [--model NAME] [--from-csv]
 
 On a cluster, submit with spark-submit; the session is taken from the
 environment (``SparkSession.builder.getOrCreate()``).
@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--out", required=True)
     job.add_argument("--model", choices=models.MODEL_NAMES, default=models.BOOSTED_TREES,
                      help="classifier that scores the unknown comments")
+    job.add_argument("--from-csv", action="store_true", help="take the comments from the CSV exports of the tables folder")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         df = reports_by_name[args.report](spark, args.tables)
         df.write.mode("overwrite").format(args.format).save(args.out)
         return 0
-    run_all = AudienceRun(spark, args.tables, out=args.out, scorer=args.model)
+    run_all = AudienceRun(spark, args.tables, out=args.out, scorer=args.model, from_csv=args.from_csv)
     for step in (run_all.model_metrics, run_all.owner_fraction, run_all.owner_terms, run_all.owner_creators,
                  run_all.audience_users):
         step()

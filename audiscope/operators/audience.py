@@ -121,3 +121,20 @@ def audience_user_list(labelled: DataFrame, scored_unknown: DataFrame) -> DataFr
         F.sum("_pred").cast("bigint").alias("n_predicted"),
         F.count("creator_name").cast("bigint").alias("n_creators"),
     )
+
+
+def audience_overlap(cleaned: DataFrame, audience: DataFrame, k: int = 3) -> DataFrame:
+    """How much of the audience of each of the ``k`` top creators also comments on each other creator.
+
+    Rows without a creator are left out.  Output: creator_name,
+    other_creator, n_audience, n_shared, share; pairs without a shared user
+    have no row.
+    """
+    named = audience.where(F.col("creator_name").isNotNull())
+    top = top_creators(named, k).select("creator_name", F.col("n_users").alias("n_audience"))
+    fans = named.select("creator_name", "userid").distinct().join(F.broadcast(top), "creator_name")
+    visits = (cleaned.where(F.col("creator_name").isNotNull())
+              .select("userid", F.col("creator_name").alias("other_creator")).distinct())
+    shared = (fans.join(visits, "userid").where(F.col("creator_name") != F.col("other_creator"))
+              .groupBy("creator_name", "other_creator", "n_audience").agg(F.count(F.lit(1)).alias("n_shared")))
+    return shared.withColumn("share", F.col("n_shared") / F.col("n_audience"))

@@ -109,3 +109,20 @@ def phrase_hit_counts(cleaned: DataFrame, rules: RuleSet) -> DataFrame:
     return (grid.join(F.broadcast(counts), "phrase", "left")
             .select("phrase", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                 for c in ("n_rows", "n_users", "n_only")]))
+
+
+def phrase_precision(scored: DataFrame, rules: RuleSet) -> DataFrame:
+    """Per owner phrase: n_rows that contain it, n_predicted of them that score above 0.5, and their share.
+
+    ``scored`` holds comment and score.  The share is null for a phrase that no row contains.
+    """
+    phrases = list(dict.fromkeys(rules.owner))
+    spark = scored.sparkSession
+    listed = F.array(*[F.lit(p) for p in phrases]).cast("array<string>")
+    matched = once(F.col("comment"), lambda t: F.filter(listed, lambda p: t.contains(p)))
+    counts = (scored.select(F.explode(matched).alias("phrase"), (F.col("score") > 0.5).alias("_predicted"))
+              .groupBy("phrase").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("_predicted").alias("n_predicted")))
+    grid = spark.createDataFrame([(p,) for p in phrases], "phrase string")
+    return grid.join(F.broadcast(counts), "phrase", "left").select(
+        "phrase", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("n_predicted", F.lit(0)).alias("n_predicted"),
+        (F.col("n_predicted") / F.col("n_rows")).alias("share"))

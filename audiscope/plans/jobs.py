@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,9 @@ from audiscope.functions.rules import NEGATIVE, POSITIVE, UNKNOWN, RuleSet
 from audiscope.functions.text import stop_words, without_stop_words
 from audiscope.operators import audience, cleaning, evaluation, labelling, models, sampling, terms
 from audiscope.plans.base import rule_set
+from audiscope.plans.csv_ingest import ingest_job
 from audiscope.session import work_path
-from audiscope.sources.tables import COMMENTS, read_comments, table_state
+from audiscope.sources.tables import COMMENTS, CSV_LINES, read_comments, read_csv_lines, table_state
 
 COMMENT_COLS = ("creator_name", "userid", "comment")
 SAMPLE_KEY = ("row_key", "creator_name", "userid", "comment")
@@ -162,20 +164,38 @@ class AudienceRun:
     the settings.  A later run with the same inputs reads what is there; any
     change of them gives a new folder and fresh results.  By default ``out``
     is a folder of the application below the shared checkpoint folder.
-    ``scorer`` names the classifier that scores the unknown comments.
+    ``scorer`` names the classifier that scores the unknown comments; what
+    follows from its scores lies in a folder of its name.  With ``from_csv``
+    the comments are the good records of the CSV exports in the tables folder.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, out: str | None = None,
-                 rules: str = config.DEFAULT_RULE_SET, scorer: str = models.BOOSTED_TREES):
+                 rules: str = config.DEFAULT_RULE_SET, scorer: str = models.BOOSTED_TREES, from_csv: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.rules_name = rules
         self.scorer = scorer
+        self.from_csv = from_csv
+        self.base: AudienceRun | None = None
         settings = {k: v for k, v in vars(config).items() if k.isupper()}
-        state = [table_state(spark, tables_dir, COMMENTS), self.rules(), scorer, sorted(settings.items())]
+        source = CSV_LINES if from_csv else COMMENTS
+        state = [source, table_state(spark, tables_dir, source), self.rules(), sorted(settings.items())]
         tag = hashlib.sha1(repr(state).encode()).hexdigest()[:12]
         self.out = f"{(out or work_path(spark)).rstrip('/')}/audience-{tag}"
 
+    def under_rules(self, name: str) -> AudienceRun:
+        """The same job under another rule set; it shares this run's cleaned comments and word vectors."""
+        run = copy(self)
+        run.base, run.rules_name = self, name
+        run.out = f"{self.out}/rules-{hashlib.sha1(repr(run.rules()).encode()).hexdigest()[:12]}"
+        return run
+
+    def scored_by(self, name: str) -> AudienceRun:
+        """The same run with another classifier scoring the unknown comments."""
+        run = copy(self)
+        run.scorer = name
+        return run
+
     def _table(self, name: str, build) -> DataFrame:
         got = _read(self.spark, f"{self.out}/{name}")
         return got if got is not None else build()
@@ -183,9 +203,17 @@ class AudienceRun:
     def rules(self) -> RuleSet:
         return rule_set(self.spark, self.tables_dir, self.rules_name)
 
+    def comments(self) -> DataFrame:
+        """The raw comments; those of CSV exports are written first, with their rejects beside them."""
+        if not self.from_csv:
+            return read_comments(self.spark, self.tables_dir)
+        return self._table("ingest/comments", lambda: ingest_job(read_csv_lines(self.spark, self.tables_dir),
+                                                                 f"{self.out}/ingest"))
+
     def cleaned(self) -> DataFrame:
-        return self._table("cleaned", lambda: comment_cleaning_job(read_comments(self.spark, self.tables_dir),
-                                                                   self.out))
+        if self.base:
+            return self.base.cleaned()
+        return self._table("cleaned", lambda: comment_cleaning_job(self.comments(), self.out))
 
     def raw_profile(self) -> DataFrame:
         self.cleaned()
@@ -195,6 +223,8 @@ class AudienceRun:
         return self._table("labelled", lambda: comment_labelling_job(self.cleaned(), self.rules(), self.out))
 
     def word_vectors(self) -> models.Word2VecModel:
+        if self.base:
+            return self.base.word_vectors()
         path = f"{self.out}/word_vectors"
         if _model_saved(self.spark, path):
             return models.Word2VecModel.load(path)
@@ -239,25 +269,25 @@ class AudienceRun:
         return self._table("model_metrics", build)
 
     def scored_unknown(self) -> DataFrame:
-        return self._table("scored_unknown", lambda: unknown_scoring_job(
-            self.labelled(), self.word_vectors(), self.model(self.scorer), self.out))
+        return self._table(f"{self.scorer}/scored_unknown", lambda: unknown_scoring_job(
+            self.labelled(), self.word_vectors(), self.model(self.scorer), f"{self.out}/{self.scorer}"))
 
     def owner_fraction(self) -> DataFrame:
-        return self._table("owner_fraction", lambda: _write(
-            audience.audience_fraction(self.labelled(), self.scored_unknown()), f"{self.out}/owner_fraction"))
+        return self._table(f"{self.scorer}/owner_fraction", lambda: _write(
+            audience.audience_fraction(self.labelled(), self.scored_unknown()), f"{self.out}/{self.scorer}/owner_fraction"))
 
     def owner_terms(self) -> DataFrame:
         def build():
             rows = owner_rows(self.labelled(), self.scored_unknown())
             counts = terms.term_frequency(rows.withColumn("terms", without_stop_words("tokens", stop_words())))
-            return _write(terms.ranked_terms(counts), f"{self.out}/owner_terms")
-        return self._table("owner_terms", build)
+            return _write(terms.ranked_terms(counts), f"{self.out}/{self.scorer}/owner_terms")
+        return self._table(f"{self.scorer}/owner_terms", build)
 
     def owner_creators(self) -> DataFrame:
-        return self._table("owner_creators", lambda: _write(
+        return self._table(f"{self.scorer}/owner_creators", lambda: _write(
             audience.owner_creators(owner_rows(self.labelled(), self.scored_unknown())),
-            f"{self.out}/owner_creators"))
+            f"{self.out}/{self.scorer}/owner_creators"))
 
     def audience_users(self) -> DataFrame:
-        return self._table("audience_users", lambda: _write(
-            audience.audience_user_list(self.labelled(), self.scored_unknown()), f"{self.out}/audience_users"))
+        return self._table(f"{self.scorer}/audience_users", lambda: _write(
+            audience.audience_user_list(self.labelled(), self.scored_unknown()), f"{self.out}/{self.scorer}/audience_users"))

@@ -9,12 +9,14 @@ model selection trained.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiscope.operators import incremental, models
-from audiscope.plans.jobs import COMMENT_COLS, AudienceRun
+from audiscope.operators import audience, incremental, labelling, models
+from audiscope.plans.base import rule_sets
+from audiscope.plans.jobs import COMMENT_COLS, AudienceRun, class_sizes, owner_rows
 from audiscope.session import scratch_path
 from audiscope.sources.tables import read_comments
 
@@ -98,6 +100,62 @@ def audience_user_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AudienceRun(spark, tables_dir).audience_users()
 
 
+def creator_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each top creator's owner audience that also comments on each other creator."""
+    run = AudienceRun(spark, tables_dir)
+    return audience.audience_overlap(run.cleaned(), owner_rows(run.labelled(), run.scored_unknown()))
+
+
+def phrase_precision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner phrase, the share of its matches that the boosted trees also take for owners."""
+    run = AudienceRun(spark, tables_dir)
+    matches = run.labelled().where("is_positive").select("comment", "tokens")
+    scored = models.score(run.model(models.BOOSTED_TREES), models.embed(run.word_vectors(), matches))
+    return labelling.phrase_precision(scored, run.rules())
+
+
+def owner_fraction_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The owner fraction as each of the three classifiers gives it."""
+    run = AudienceRun(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [
+        run.scored_by(name).owner_fraction().select(F.lit(name).alias("model"), "*") for name in models.MODEL_NAMES])
+
+
+def owner_share_by_rule_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The owner fraction under each rule set, with boosted trees trained for each.
+
+    Where the rules leave a rule set's training part without one of the
+    classes, nothing is predicted and the columns that need it are null.
+    """
+    base = AudienceRun(spark, tables_dir)
+    rows = [spark.createDataFrame([], "rule_set string, n_users bigint, n_positive_users bigint, n_predicted_rows bigint, "
+                                      "n_audience_users bigint, mixed_fraction double, user_fraction double")]
+    for name in rule_sets(spark, tables_dir):
+        run = base.under_rules(name)
+        trained = all(class_sizes(run.labelled())) and run.split()[0].select("label").distinct().count() == 2
+        if trained:
+            shares = run.owner_fraction()
+        else:
+            nothing = run.labelled().limit(0).select("userid", "creator_name", F.lit(0.0).alias("prediction"))
+            shares = audience.audience_fraction(run.labelled(), nothing)
+            needs_model = ("n_predicted_rows", "n_audience_users", "mixed_fraction", "user_fraction")
+            shares = shares.withColumns({c: F.lit(None).cast(shares.schema[c].dataType) for c in needs_model})
+        rows.append(shares.select(F.lit(name).alias("rule_set"), "*"))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def csv_owner_audience_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job from CSV exports: record and row counts with the owner fraction; every step is written."""
+    run = AudienceRun(spark, tables_dir, from_csv=True)
+    counts = run.comments().agg(F.count(F.lit(1)).alias("n_records")).crossJoin(
+        run.cleaned().agg(F.count(F.lit(1)).alias("n_cleaned")))
+    run.model_metrics()
+    run.owner_terms()
+    run.owner_creators()
+    # Both sides are single rows of totals.
+    return counts.crossJoin(run.owner_fraction())
+
+
 def owner_audience_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job in one call, summarised as (section, item, value) rows.
 

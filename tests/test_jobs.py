@@ -95,6 +95,43 @@ def test_whole_job_obeys_its_laws(spark, sf0001):
     assert not any(r.term in listed for r in run.owner_terms().collect())
 
 
+def test_fraction_by_model_rule_set_and_from_csv(spark, sf0001):
+    by_model = {r.model: r for r in modelling.owner_fraction_by_model(spark, sf0001).collect()}
+    assert sorted(by_model) == ["boosted_trees", "logistic", "random_forest"]
+    chosen = modelling.owner_fraction_job(spark, sf0001).first()
+    assert by_model["boosted_trees"][1:] == tuple(chosen)
+    by_rules = {r.rule_set: r for r in modelling.owner_share_by_rule_set(spark, sf0001).collect()}
+    assert by_rules["pets"][1:3] == tuple(chosen)[:2] and len(by_rules) > 1
+    assert all(r.n_users == chosen.n_users and r.n_positive_users <= (r.n_audience_users or r.n_users)
+               for r in by_rules.values())
+    row = modelling.csv_owner_audience_job(spark, sf0001).first()
+    assert 0 < row.n_cleaned <= row.n_records and row.n_positive_users <= row.n_audience_users <= row.n_users
+
+
+def test_phrases_match_their_hit_counts(spark, sf0001):
+    from audiscope.plans import reports
+
+    audit = {r.phrase: r for r in modelling.phrase_precision_audit(spark, sf0001).collect()}
+    assert {p: r.n_rows for p, r in audit.items()} == {
+        r.phrase: r.n_rows for r in reports.phrase_hit_counts(spark, sf0001).collect()}
+    assert all(r.n_predicted <= r.n_rows for r in audit.values())
+
+
+def test_phrase_precision_and_audience_overlap_by_hand(spark):
+    from audiscope.functions.rules import RuleSet
+    from audiscope.operators import audience, labelling
+
+    # Made-up scores and comments.
+    scored = spark.createDataFrame([("my cat and my dog", 0.9), ("my cat", 0.5), ("none", 0.9)], "comment string, score double")
+    got = {tuple(r) for r in labelling.phrase_precision(scored, RuleSet("x", ("my cat", "my dog", "my fox"), ())).collect()}
+    assert got == {("my cat", 2, 1, 0.5), ("my dog", 1, 1, 1.0), ("my fox", 0, 0, None)}
+    rows = spark.createDataFrame([("A", 1), ("A", 1), ("A", 2), ("B", 1), ("B", 3), ("C", 2), (None, 1)],
+                                 "creator_name string, userid bigint")
+    owners = rows.where("creator_name IS NULL OR creator_name = 'A'")
+    got = {tuple(r) for r in audience.audience_overlap(rows, owners).collect()}
+    assert got == {("A", "B", 2, 1, 0.5), ("A", "C", 2, 1, 0.5)}
+
+
 def test_reports_on_empty_comments(spark):
     from audiscope.plans import reports
 
