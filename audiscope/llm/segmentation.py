@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,7 @@ _ZIPF_SHIFT = 2.7
 
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0x632BE59BD9B4E019)
 
 
 def _extend(hashes: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -50,6 +51,12 @@ def _hash(piece: str) -> int:
     return int(value[0]) >> 1
 
 
+def _placed(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    out = np.empty_like(values)
+    out[places] = values
+    return out
+
+
 @dataclass
 class Sample:
     """One segmentation: its ids, log-probability, and the log-probability that it is among the samples."""
@@ -59,6 +66,10 @@ class Sample:
     log_inclusion: float
 
 
+#: Asks for paths from nodes, with a seed each; is sent edges and the index of the node each came from.
+Search = Generator[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], list[Sample]]
+
+
 class PieceLattice:
     """Lattices of words under one SentencePiece model, compiled into arrays.
 
@@ -110,9 +121,17 @@ class PieceLattice:
                 letter = code[alone].astype(np.int64)
                 edges.append((alone, np.ones(len(alone), np.int64), np.where(
                     letter < 128, self.ascii[np.minimum(letter, 127)], letter + len(self.texts)), np.ones(len(alone))))
-        node, length, self.piece, odds = (np.concatenate(x) for x in zip(*reversed(edges)))
-        order = np.argsort(left[node] * (len(code) + 1) + node, kind="stable")
-        node, length, self.piece, odds = node[order], length[order], self.piece[order], odds[order]
+        # Nodes near the end of their word come first, and the edges of each node lie together, the longest first.
+        degree = sum((np.bincount(own, minlength=len(code)) for own, *_ in edges), np.zeros(len(code), np.int64))
+        by_left = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+        free = np.empty(len(code), np.int64)
+        free[by_left] = np.cumsum(degree[by_left]) - degree[by_left]
+        places = []
+        for own, *_ in reversed(edges):
+            places.append(free[own])
+            free[own] += 1
+        node, length, self.piece, odds = (
+            _placed(np.concatenate(x), np.concatenate(places)) for x in zip(*reversed(edges)))
         self.owner, last = node, length == left[node]
         self.to = np.where(last, -1, node + length)
         self.chance, self.total = np.empty(len(node)), np.empty(len(node))
@@ -134,14 +153,21 @@ class PieceLattice:
             for i in here[total < 1e-150]:
                 # Only ratios matter; rescaled so that very long words do not underflow.
                 reach[i:i + min(left[i], self.longest)] *= 1e150
+        self.log_chance = np.log(self.chance)
+        # How many edges leave the node of each edge.
+        self.options = self.degree[node]
         running = np.cumsum(self.chance)
         self.total = running - np.repeat(np.r_[0.0, running][begins], np.diff(bounds))
 
-    def walk(self, nodes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """A random path from each node to the end of its word: edges in order, and which node each came from."""
+    def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A random path from each node to the end of its word: edges in order, and which node each came from.
+
+        Every path has a seed of its own (unsigned 64-bit), so it does not matter which ones are walked together.
+        """
         active, at, steps = np.arange(len(nodes)), nodes, []
         while len(active):
-            draw, edge = random.random(len(at)), self.first[at]
+            seeds = _extend(seeds, _STEP)
+            draw, edge = (seeds >> np.uint64(11)) * 2.0**-53, self.first[at]
             final = edge + self.degree[at] - 1
             on = np.flatnonzero((draw >= self.total[edge]) & (edge < final))
             while len(on):
@@ -150,7 +176,7 @@ class PieceLattice:
             steps.append((active, edge))
             at = self.to[edge]
             goes = at >= 0
-            active, at = active[goes], at[goes]
+            active, at, seeds = active[goes], at[goes], seeds[goes]
         lengths = np.zeros(len(nodes), np.int64)
         for own, _ in steps:
             lengths[own] += 1
@@ -170,6 +196,30 @@ class PieceLattice:
 
     def sample(self, words: list[str], k: int, random: np.random.Generator) -> list[Sample]:
         """``k`` different segmentations of the words in a row, or all if there are fewer."""
+        return self.run_searches([self.search(words, k, random)])[0]
+
+    def run_searches(self, searches: list[Search]) -> list[list[Sample]]:
+        """Run searches side by side: the paths that they ask for in one step are walked together."""
+        found: list[list[Sample]] = [[] for _ in searches]
+        asked = {i: next(search) for i, search in enumerate(searches)}
+        while asked:
+            ends = np.cumsum([len(nodes) for nodes, _ in asked.values()])
+            edges, word = self.walk(*map(np.concatenate, zip(*asked.values())))
+            cuts = np.searchsorted(word, ends)
+            step, asked, begin, cut = list(asked), {}, 0, 0
+            for i, end, next_cut in zip(step, ends.tolist(), cuts.tolist()):
+                try:
+                    asked[i] = searches[i].send((edges[cut:next_cut], word[cut:next_cut] - begin))
+                except StopIteration as done:
+                    found[i] = done.value
+                begin, cut = end, next_cut
+        return found
+
+    def search(self, words: list[str], k: int, random: np.random.Generator) -> Search:
+        """The search for ``k`` segmentations; it yields nodes with seeds and is sent their paths, as from ``walk``."""
+        def seeds(n: int) -> np.ndarray:
+            return random.integers(0, 2**64, n, np.uint64)
+
         starts = np.fromiter(map(self.starts.__getitem__, words), np.int64, len(words))
         none = np.empty(0, np.int64)
         # Sets of paths: (-value, order, shared edges, their log-probability, node, edges left out, words begun).
@@ -181,23 +231,23 @@ class PieceLattice:
             value = -value
             ahead = starts[begun:]
             if node is None:
-                edges, word = self.walk(ahead, random)
-                word = word + begun
+                edges, word = yield ahead, seeds(len(ahead))
             else:
-                choices = np.setdiff1d(np.arange(self.first[node], self.first[node] + self.degree[node]), left_out)
+                choices = np.array([e for e in range(self.first[node], self.first[node] + self.degree[node]) if e not in left_out])
                 odds = np.cumsum(self.chance[choices])
                 edge = choices[min(np.searchsorted(odds, random.random() * odds[-1], side="right"), len(choices) - 1)]
                 inside = self.to[edge] >= 0
-                more, word = self.walk(np.r_[self.to[edge], ahead] if inside else ahead, random)
-                edges, word = np.r_[edge, more], np.r_[begun - 1, word + begun - inside]
+                nodes = np.concatenate([[self.to[edge]], ahead]) if inside else ahead
+                more, word = yield nodes, seeds(len(nodes))
+                edges, word = np.concatenate([[edge], more]), np.concatenate([[begun - 1], word + (begun - inside)])
             chances = self.chance[edges]
-            logs = np.log(chances)
+            logs = self.log_chance[edges]
             before = log_shared + np.cumsum(logs) - logs
             others = 1 - chances
             if left_out:
                 others[0] -= self.chance[list(left_out)].sum()
             # What leaves the path at each of its nodes, if anything does.
-            options = self.degree[self.owner[edges]]
+            options = self.options[edges]
             if left_out and len(edges):
                 options[0] -= len(left_out)
             splits = np.flatnonzero((options > 1) & (others > 0))
@@ -208,10 +258,10 @@ class PieceLattice:
             for s in np.argpartition(-values, needed)[:needed] if len(values) > needed else range(len(values)):
                 i = splits[s]
                 out = (*(left_out if i == 0 else ()), int(edges[i]))
-                heapq.heappush(sets, (-values[s], order, np.r_[shared, edges[:i]], before[i],
+                heapq.heappush(sets, (-values[s], order, np.concatenate([shared, edges[:i]]), before[i],
                                       int(self.owner[edges[i]]), out, int(word[i]) + 1))
                 order += 1
-            found.append((np.r_[shared, edges], log_shared + logs.sum()))
+            found.append((np.concatenate([shared, edges]), log_shared + logs.sum()))
         # The best value left outside decides how likely each sample was to get in.
         limit = -sets[0][0] if sets else -np.inf
         return [Sample(self.spelled(edges), log_prob, _log_inclusion(log_prob - limit)) for edges, log_prob in found]
@@ -220,8 +270,9 @@ class PieceLattice:
         """``k`` segmentations of each text, drawn with a generator seeded by its key."""
         words = [_WORDS.findall(self.processor.normalize(text)) for text in texts]
         self.compile(list(set().union(*words)))
-        return [self.sample(own, k, np.random.Generator(np.random.SFC64([seed, zlib.crc32(str(key).encode())])))
-                for own, key in zip(words, keys)]
+        return self.run_searches([
+            self.search(own, k, np.random.Generator(np.random.SFC64([seed, zlib.crc32(str(key).encode())])))
+            for own, key in zip(words, keys)])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell, without the space that encoding puts first."""
