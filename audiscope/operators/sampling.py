@@ -4,9 +4,8 @@ Every draw is a function of a seed, a purpose and the row's content, so the
 same input gives the same rows whatever its partitioning, and a recomputed
 task draws the same rows again.  Different purposes give independent draws.
 
-An exact sample of n rows takes the n rows with the smallest draw.  For
-small n that is a per-task top-n.  For large n a histogram of the draw's
-leading bits (a bounded number of buckets) finds the bucket that holds the
+An exact sample of n rows takes the n rows with the smallest draw.  A
+histogram of the draw's leading bits (a bounded number of buckets) finds the bucket that holds the
 n-th row: rows of earlier buckets are kept by a filter, and only that one
 bucket is sorted.  No task ever holds the whole sample.
 """
@@ -20,9 +19,6 @@ from pyspark.sql import functions as F
 
 from audiscope.config import BERNOULLI_FRACTION, NEGATIVE_RATIO, SEED, TRAIN_FRACTION
 
-# Samples up to this size are taken by one sort-and-limit; larger ones use
-# the bucket histogram.
-DIRECT_LIMIT = 100_000
 # Leading bits of the 64-bit draw that name a histogram bucket.
 BUCKET_BITS = 20
 
@@ -49,17 +45,15 @@ def sample_rows(df: DataFrame, n: int, seed: int = SEED, purpose: str = "sample"
 
     ``key_cols`` (all columns by default) must tell rows apart; rows with
     equal keys are equal rows and any of them may be drawn.  Ties of the
-    64-bit draw are broken by the key columns.  Above ``DIRECT_LIMIT`` rows
-    the input is read up to three times (histogram, kept buckets, boundary
-    bucket), so pass a written table or a persisted frame.
+    64-bit draw are broken by the key columns.  The input is read up to three
+    times (histogram, kept buckets, boundary bucket), so pass a written table
+    or a checkpointed frame.
     """
     keys = _key_cols(df, key_cols)
     if n <= 0:
         return df.limit(0)
     drawn = df.withColumn("_draw", draw(seed, purpose, keys))
     order = [F.col("_draw"), *[F.asc_nulls_first(c) for c in keys]]
-    if n <= DIRECT_LIMIT:
-        return drawn.orderBy(*order).limit(n).drop("_draw")
     bucket = F.shiftright(F.col("_draw"), 64 - BUCKET_BITS)
     hist = drawn.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
     cumulative = hist.withColumn("_cum", F.sum("_n").over(Window.orderBy("_bucket")))

@@ -15,6 +15,7 @@ from audiscope.functions import text
 from audiscope.functions.rules import NEGATIVE, POSITIVE
 from audiscope.operators import audience, cleaning, labelling, profiling, sampling, sketches, terms
 from audiscope.plans.base import cleaned, labelled, rule_set, rule_sets
+from audiscope.session import checkpoint_dir
 from audiscope.sources.tables import read_comments
 
 COMMENT_COLS = ("creator_name", "userid", "comment")
@@ -221,9 +222,15 @@ def approx_token_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Samples -------------------------------------------------------------------
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """Rows kept in the shared checkpoint folder, as a draw reads them more than once."""
+    checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def sample_rows(spark: SparkSession, tables_dir: str, n: int = SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
     """A uniform sample of exactly min(n, rows) cleaned comments."""
-    rows = cleaned(spark, tables_dir, with_row_key=True)
+    rows = _saved(cleaned(spark, tables_dir, with_row_key=True))
     return sampling.sample_rows(rows, n, seed, key_cols=SAMPLE_KEY).select(*COMMENT_COLS)
 
 
@@ -243,7 +250,7 @@ def _labelled_counts(rows: DataFrame) -> tuple[int, int]:
 def downsample_negatives(spark: SparkSession, tables_dir: str, ratio: int = NEGATIVE_RATIO,
                          seed: int = SEED) -> DataFrame:
     """A uniform subset of non-owner comments twice the size of the owner cohort."""
-    rows = labelled(spark, tables_dir, with_row_key=True)
+    rows = _saved(labelled(spark, tables_dir, with_row_key=True))
     n_pos, n_neg = _labelled_counts(rows)
     negatives = rows.where(F.col("cohort") == NEGATIVE)
     return sampling.downsample_negatives(negatives, n_pos, ratio, seed, key_cols=SAMPLE_KEY,

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -226,8 +227,10 @@ def csv_ingest_sink(out: str):
         try:
             done = spark.read.parquet(f"{out}/files").where(F.col("batch") < batch_id).select("file_name")
             lines = lines.join(done, "file_name", "left_anti")
-        except Exception:
-            pass
+        except AnalysisException as error:
+            # Before the first batch is written there is no list.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         checked = csv_export.validated(lines).persist()
         try:
             csv_export.good_records(checked).write.mode("overwrite").parquet(f"{out}/comments/batch={batch_id}")

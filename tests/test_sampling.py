@@ -32,9 +32,10 @@ def test_sample_ignores_partitioning(cleaned):
     assert a == b
 
 
-def test_large_sample_path_matches_direct_path(cleaned, monkeypatch):
-    direct = _rows(sampling.sample_rows(cleaned, 3000, key_cols=KEY))
-    monkeypatch.setattr(sampling, "DIRECT_LIMIT", 10)
+def test_sample_holds_the_smallest_draws(cleaned, monkeypatch):
+    draw = sampling.draw(sampling.SEED, "sample", KEY)
+    direct = _rows(cleaned.orderBy(draw, *[F.asc_nulls_first(c) for c in KEY]).limit(3000))
+    assert direct == _rows(sampling.sample_rows(cleaned, 3000, key_cols=KEY))
     monkeypatch.setattr(sampling, "BUCKET_BITS", 6)
     bucketed = _rows(sampling.sample_rows(cleaned, 3000, key_cols=KEY))
     assert direct == bucketed
