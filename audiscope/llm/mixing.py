@@ -96,16 +96,21 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
                     (F.col("_row") % block_rows).cast("int").alias("offset")))
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
+def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
+                   position: str | None = None) -> DataFrame:
     """``docs`` with unchanged columns and rows, laid out in the order of the mix.
 
-    Read in file order, the written rows follow the target weights.
+    Spark does not promise to read files in the order they were written, so a
+    column named ``position`` can be added: sorting by it gives the mix again.
+    Rows that share a doc_id share a position.
     """
     own = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_id"))
-    places = mix_sources(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "offset")).alias("_place"))
-    return (own.join(places, F.col("_id") == F.col("doc_id"), "left")
+    places = mix_sources(docs, weights).groupBy("doc_id").agg(
+        F.min(F.col("slot") * BLOCK_ROWS + F.col("offset")).alias("_place"))
+    return (own.join(places, F.col("_id").eqNullSafe(F.col("doc_id")), "left")
             .repartitionByRange(F.col("_place"), F.col("_id"))
-            .sortWithinPartitions("_place", "_id").select("_row.*"))
+            .sortWithinPartitions("_place", "_id")
+            .select("_row.*", *([F.col("_place").alias(position)] if position else [])))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

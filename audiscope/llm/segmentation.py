@@ -14,12 +14,13 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
-from collections.abc import Generator, Iterator
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from audiscope.llm.common import in_chunks, read_documents
 from audiscope.llm.token_counts import PairRanks
@@ -288,20 +289,23 @@ def _log_inclusion(ahead: float) -> float:
 _lattices: dict[str, PieceLattice] = {}
 
 
-def sample_segmentations(docs: DataFrame, tokenizer: str, k: int = SAMPLES, seed: int = SEED) -> DataFrame:
+def sample_segmentations(docs: DataFrame, tokenizer: str, k: int = SAMPLES, seed: int = SEED,
+                         carried: Sequence[str] = ()) -> DataFrame:
     """Up to ``k`` different segmentations of every row of ``docs`` (doc_id, text, ...).
 
     Returns doc_id, sample (0-based), ids, log_prob, log_inclusion (the
     log-probability of being among the samples) and restored: whether the ids
     decode to the text.  A null or empty text has one segmentation without
-    ids.  Equal texts with equal doc_id get equal samples.
+    ids.  Equal texts with equal doc_id get equal samples.  The columns
+    ``carried`` are added to each sample of their row, and samples come in the
+    order of the rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattices.get(tokenizer) or _lattices.setdefault(tokenizer, PieceLattice(tokenizer))
         for batch in batches:
             at = 0
             for texts in in_chunks(t.as_py() for t in batch["text"]):
-                names = batch["doc_id"].slice(at, len(texts))
+                names, *others = (batch[c].slice(at, len(texts)) for c in ("doc_id", *carried))
                 at += len(texts)
                 found = lattice.sample_batch(texts, names.to_pylist(), k, seed)
                 flat = [sample for samples in found for sample in samples]
@@ -312,12 +316,15 @@ def sample_segmentations(docs: DataFrame, tokenizer: str, k: int = SAMPLES, seed
                     names.take(pa.array(owner)), pa.array([i for samples in found for i in range(len(samples))], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),
                     pa.array([s.log_prob for s in flat], pa.float64()), pa.array([s.log_inclusion for s in flat], pa.float64()),
-                    pa.array([lattice.decode(s.ids) == texts[i] for s, i in zip(flat, owner)])],
-                    names=["doc_id", "sample", "ids", "log_prob", "log_inclusion", "restored"])
+                    pa.array([lattice.decode(s.ids) == texts[i] for s, i in zip(flat, owner)]),
+                    *(other.take(pa.array(owner)) for other in others)],
+                    names=["doc_id", "sample", "ids", "log_prob", "log_inclusion", "restored", *carried])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double, restored boolean")
+    schema = StructType.fromDDL(
+        f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double, restored boolean")
+    return docs.select("doc_id", "text", *carried).mapInArrow(
+        run, StructType([*schema.fields, *(docs.schema[c] for c in carried)]))
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Stages run one after the other.  Each takes the documents that the stage
 before it kept and returns a DataFrame, which is written as Parquet and read
 again, so a lost executor costs one stage at most.  All but the last return
-the columns of the documents table.
+the columns of the documents table; mixing adds each document's ``position``
+in the mix, by which the result is sorted.
 """
 
 from __future__ import annotations
@@ -34,12 +35,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the documents in an order in which every source keeps its target share."""
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(docs, position="position")
 
 
 def segment_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample segmentations of every document into vocabulary pieces."""
-    return segmentation.sample_segmentations(docs, tokenizer_file(segmentation.TOKENIZER))
+    """Sample segmentations of every document into vocabulary pieces, in the order of the mix."""
+    # Files are not read back in the order of their names, so the documents are put in order before sampling.
+    ordered = docs.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+    return segmentation.sample_segmentations(ordered, tokenizer_file(segmentation.TOKENIZER), carried=["position"])
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from audiscope.llm import exact_dedup, language, mixing, segmentation, sharding, simhash, text_quality, token_counts, token_files, toxicity
 from audiscope.llm.fuzzy_lexicon import FuzzyLexicon
 from audiscope.llm.range_coder import decode, encode
@@ -102,6 +103,19 @@ def test_mix_stays_within_one_block_of_its_weights(spark, docs, empty):
         mixing.mix_sources(docs, {"hot": 1.0})
 
 
+def test_samples_keep_the_order_of_the_mix(spark, docs):
+    made = docs.unionByName(spark.range(100, 400).selectExpr(
+        "id AS doc_id", "concat('text ', id) AS text", "'en' AS lang", "if(id % 5 = 0, 'rare', 'hot') AS source",
+        "'x' AS shard", "0 AS _part"))
+    wanted = {r.doc_id: r.slot * mixing.BLOCK_ROWS + r.offset for r in mixing.mix_sources(made).collect()}
+    path = tempfile.mkdtemp(prefix="mixed-") + "/documents"
+    # Files of uneven size, which Spark reads largest first.
+    corpus_pipeline.mix_sources(spark, made, "").write.option("maxRecordsPerFile", 70).parquet(path)
+    rows = corpus_pipeline.segment_texts(spark, spark.read.parquet(path), "").collect()
+    assert {r.doc_id: r.position for r in rows} == wanted
+    assert [r.position for r in rows] == sorted(r.position for r in rows)
+
+
 def test_token_counts_equal_the_library(docs, empty):
     from tokenizers import Tokenizer
 
