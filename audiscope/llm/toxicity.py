@@ -41,6 +41,12 @@ REMEMBERED = 400_000
 _EDGES = ".,;:!?()[]{}'‘’…-_*~" + QUOTE_MARKS
 
 
+def _words(token: str) -> list[str]:
+    """The runs of letters in a token, in lower case: what the lexicon is learned from."""
+    token = token.lower()
+    return [token] if token.isalpha() else "".join(c if c.isalpha() else " " for c in token).split()
+
+
 @dataclass
 class ToxicityModel:
     """The lexicon and what each match is worth: the share of toxic documents among those that had it."""
@@ -49,7 +55,7 @@ class ToxicityModel:
     worth: dict[tuple[str, int], float] = field(default_factory=dict)
     base: float = 0.0
     _checked: set[str] = field(default_factory=set)
-    _hits: dict[str, tuple[str, int]] = field(default_factory=dict)
+    _hits: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self._lexicon = FuzzyLexicon(self.terms)
@@ -63,12 +69,13 @@ class ToxicityModel:
         new = set().union(*sets) - self._checked
         match = self._lexicon.match
         for token in new:
-            if found := match(token.lower().strip(_EDGES)):
+            if found := [hit for word in _words(token) if (hit := match(word))]:
                 self._hits[token] = found
         self._checked |= new
         for own, distinct in zip(tokens, sets):
             there = distinct & self._hits.keys()
-            yield [(*self._hits[t], self.context(own, i)) for i, t in enumerate(own) if t in there] if there else []
+            yield [(*hit, self.context(own, i)) for i, t in enumerate(own) if t in there
+                   for hit in self._hits[t]] if there else []
 
     @staticmethod
     def context(tokens: list[str], at: int) -> float:

@@ -218,6 +218,14 @@ def test_toxicity_tells_abuse_from_quotation(spark, docs, empty):
     assert toxicity.score_toxicity(empty, model).count() == 0
 
 
+def test_insults_joined_to_signs_or_words_are_found():
+    # "grumbold" and "snorvel" are made-up insults.
+    model = toxicity.ToxicityModel(["grumbold", "snorvel"], {("grumbold", 0): 0.9, ("snorvel", 0): 0.9})
+    for text in ("grumbold###", "$$Grumbold%%", "l'grumbold", "grumbold/friend", "x_grumbold2", "«grumbold»"):
+        assert [hit[:2] for hit in next(model.hits([text]))] == [("grumbold", 0)], text
+    assert [hit[0] for hit in next(model.hits(["grumbold&snorvel"]))] == ["grumbold", "snorvel"]
+
+
 def test_languages_of_held_out_and_odd_texts(spark, docs, sf001):
     scored = language.document_languages(spark, sf001).join(language.read_documents(spark, sf001), "doc_id").where("held_out")
     assert scored.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
