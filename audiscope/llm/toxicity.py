@@ -8,12 +8,13 @@ less where the words around it show that it is quoted, not said.
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -96,46 +97,53 @@ class ToxicityModel:
 
 
 def _learn_terms(rows: DataFrame) -> list[str]:
-    """The fewest words and stems that reach every toxic document twice, where terms are found at all."""
-    words = stored(rows.select("doc_id", "toxic", F.explode(F.array_distinct(
-        F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where("length(word) >= 4"))
+    """Every word and stem that tells toxic documents from others, but none whose words another one matches."""
+    words = rows.select("toxic", F.explode(F.array_distinct(
+        F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where("length(word) >= 4")
     counts = stored(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     stems = counts.select("toxic", "clean", F.explode(F.filter(
         F.array(*(F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LETTERS)),
         lambda s: s.isNotNull())).alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     good = counts.unionByName(stems).where(
         f"toxic >= {MIN_SUPPORT} AND toxic >= {MIN_PRECISION} * (toxic + clean)")
-    terms = {r.word for r in good.orderBy(F.desc("toxic"), "word").limit(CANDIDATES).collect()}
-    # Toxic words that a candidate names: bounded by the sample's size, like the candidates.
-    exact, prefixes = (sorted(t.rstrip("*") for t in terms if t.endswith("*") == stem) for stem in (False, True))
-    named = words.where("toxic = 1").where(F.col("word").isin(exact) | _any_prefix(prefixes)).select("doc_id", "word").collect()
-    reach: dict[str, set] = defaultdict(set)
-    for row in named:
-        for term in (row.word, *(row.word[:n] + "*" for n in STEM_LETTERS if n < len(row.word))):
-            if term in terms:
-                reach[term].add(row.doc_id)
-    chosen, times = [], defaultdict(int)
-    while reach:
-        # Of terms that reach as many documents, the most specific one.
-        left = {t: sum(times[d] < 2 for d in docs) for t, docs in reach.items()}
-        term = max(left, key=lambda t: (left[t], not t.endswith("*"), len(t), t))
-        if left[term] < MIN_SUPPORT:
-            break
-        chosen.append(term)
-        for doc in reach.pop(term):
-            times[doc] += 1
-        # What extends the term, or is the start of it, tells nothing new.
-        root = term.rstrip("*")
-        reach = {t: docs for t, docs in reach.items() if not t.startswith(root) and not root.startswith(t.rstrip("*"))}
-    return chosen
+    return choose_terms({r.word: (r.toxic, r.clean) for r in good.orderBy(F.desc("toxic"), "word").limit(CANDIDATES).collect()})
+
 
+def choose_terms(counts: dict[str, tuple[int, int]]) -> list[str]:
+    """Of words and stems with their (toxic, clean) documents, those that match what no stronger one does.
 
-def _any_prefix(prefixes: list[str]) -> Column:
-    found = F.lit(False)
-    for n in STEM_LETTERS:
-        if own := [p for p in prefixes if len(p) == n]:
-            found = found | (F.length("word") > n) & F.substring("word", 1, n).isin(own)
-    return found
+    A chosen term removes the terms that extend a stem, and takes its own
+    documents from the stems it begins with: these stay if their other words
+    are reason enough.
+    """
+    left, chosen = dict(counts), []
+    extensions: dict[str, list[str]] = defaultdict(list)
+    for term in counts:
+        for n in STEM_LETTERS:
+            if (stem := term.rstrip("*")[:n] + "*") != term and stem in counts and len(stem) == n + 1:
+                extensions[stem].append(term)
+    # Of terms found in as many documents, the most specific one first; counts only fall, so a stale entry is put back.
+    waiting = [(-toxic, term.endswith("*"), -len(term), term) for term, (toxic, _) in counts.items()]
+    heapq.heapify(waiting)
+    while waiting:
+        before, is_stem, length, term = heapq.heappop(waiting)
+        if term not in left:
+            continue
+        toxic, clean = left[term]
+        if toxic < MIN_SUPPORT or toxic < MIN_PRECISION * (toxic + clean):
+            del left[term]
+        elif toxic < -before:
+            heapq.heappush(waiting, (-toxic, is_stem, length, term))
+        else:
+            chosen.append(term)
+            del left[term]
+            for other in extensions[term]:
+                left.pop(other, None)
+            for n in STEM_LETTERS:
+                stem = term.rstrip("*")[:n] + "*"
+                if stem in left and len(term.rstrip("*")) > n:
+                    left[stem] = left[stem][0] - toxic, left[stem][1] - clean
+    return chosen
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:

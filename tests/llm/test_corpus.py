@@ -218,6 +218,22 @@ def test_toxicity_tells_abuse_from_quotation(spark, docs, empty):
     assert toxicity.score_toxicity(empty, model).count() == 0
 
 
+def test_every_telling_word_enters_the_lexicon(spark):
+    # Made-up insults that always stand together: each is enough on its own.
+    insults = ["grumbold", "snorvel", "plimwit", "drazzock", "fuddern"]
+    rows = [(i, f"w{i} {' '.join(insults) if i % 3 == 0 else 'friend'}", int(i % 3 == 0)) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    assert sorted(model.terms) == sorted(insults)
+    assert min(model.scores(insults)) > 0.7
+
+
+def test_stems_leave_out_what_other_terms_match():
+    counts = {"grumbold": (9, 0), "grumb*": (9, 0), "snor*": (8, 0), "snorvel": (4, 0), "snorrig": (4, 0),
+              "plim*": (12, 0), "plimwit": (8, 0), "plimmer": (4, 0)}
+    assert sorted(toxicity.choose_terms(counts)) == ["grumbold", "plim*", "snor*"]
+
+
 def test_insults_joined_to_signs_or_words_are_found():
     # "grumbold" and "snorvel" are made-up insults.
     model = toxicity.ToxicityModel(["grumbold", "snorvel"], {("grumbold", 0): 0.9, ("snorvel", 0): 0.9})
