@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-#: Terms of at least this many letters also match with one edit.
+#: Terms and stems of at least this many letters also match with one edit.
 FUZZY_LETTERS = 5
 
 _Node = tuple[str, int]
 
 
 class FuzzyLexicon:
-    """Matches words against ``terms``; a term that ends in ``*`` is a stem with any ending."""
+    """Matches words against ``terms``; a term that ends in ``*`` is a stem with any ending.
+
+    Edits count within the stem, not in the ending.
+    """
 
     def __init__(self, terms: Iterable[str], edits: int = 1) -> None:
         self.edits = edits
@@ -50,8 +53,8 @@ class FuzzyLexicon:
             if prefix.endswith("*"):
                 nodes.add((prefix, used))
                 continue
-            if self.terms.get(prefix, "").endswith("*") and not used:
-                nodes.add((self.terms[prefix], 0))
+            if self.terms.get(prefix, "").endswith("*") and (not used or len(prefix) >= FUZZY_LETTERS):
+                nodes.add((self.terms[prefix], used))
             for c in self.children.get(prefix, ()):
                 if c == letter:
                     nodes.add((prefix + c, used))
@@ -78,6 +81,6 @@ class FuzzyLexicon:
         found = []
         for prefix, used in state:
             term = prefix if prefix.endswith("*") else self.terms.get(prefix)
-            if term and (not used or len(prefix) >= FUZZY_LETTERS and not term.endswith("*")):
+            if term and (not used or len(term.rstrip("*")) >= FUZZY_LETTERS):
                 found.append((used, -len(term), term))
         return (min(found)[2], min(found)[0]) if found else None

@@ -204,6 +204,13 @@ def test_fuzzy_lexicon_equals_edit_distance():
         near = [distance(word, t) for t in terms if distance(word, t) <= (len(t) >= 5)]
         assert (lexicon.match(word) or (None, None))[1] == (min(near) if near else None)
     assert FuzzyLexicon(["abcd*"]).match("abcdxyz") == ("abcd*", 0)
+    stems = FuzzyLexicon(["abcab*", "bbaccb*", "cab*"])
+    for _ in range(3000):
+        word = "".join(draw.choices("abcx", k=draw.randint(1, 9)))
+        near = [d for t in ("abcab", "bbaccb", "cab")
+                if (d := min(distance(word[:n], t) for n in range(len(word) + 1))) <= (len(t) >= 5)]
+        assert (stems.match(word) or (None, None))[1] == (min(near) if near else None)
+    assert FuzzyLexicon(["stupi*"]).match("stuupidity") == ("stupi*", 1)
 
 
 def test_toxicity_tells_abuse_from_quotation(spark, docs, empty):
