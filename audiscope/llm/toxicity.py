@@ -2,13 +2,15 @@
 
 The lexicon holds the words and stems that tell labelled toxic documents
 from the others.  Words of a text are matched to it with up to one edit.
-Each term counts as much as documents with it were toxic in training, and
-less where the words around it show that it is quoted, not said.
+Each matched word is evidence as strong as documents with it were toxic in
+training, and the log-odds of all matches of a text add up.  Matches count
+less where the words around them show that they are quoted, not said.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -25,9 +27,9 @@ from audiscope.sources.tables import read_table
 #: Labelled documents that the lexicon is learned from, about.
 FIT_ROWS = 15_000
 THRESHOLD = 0.7
-#: A term is learned from this many toxic documents at least, nearly all documents with it being toxic.
+#: A term is learned from this many toxic documents at least, and this share of the documents with it being toxic.
 MIN_SUPPORT = 3
-MIN_PRECISION = 0.95
+MIN_PRECISION = 0.7
 #: Candidate terms considered, those in most toxic documents first.
 CANDIDATES = 5_000
 STEM_LETTERS = (4, 5, 6, 7)
@@ -38,6 +40,10 @@ REPORTED_WEIGHT = 0.9
 QUOTE_MARKS = '"“”„«»'
 #: Words that announce what someone else said.
 REPORTING = frozenset("said says called calls wrote quote quoted word dit disait appelé sagte nannte dijo llamó".split())
+#: The share of toxic documents taken for a match that training did not show.
+UNSEEN_WORTH = 0.75
+#: Average documents that are added to those with a term when its worth is learned.
+PRIOR_ROWS = 10
 REMEMBERED = 400_000
 _EDGES = ".,;:!?()[]{}'‘’…-_*~" + QUOTE_MARKS
 
@@ -55,28 +61,33 @@ class ToxicityModel:
     terms: list[str]
     worth: dict[tuple[str, int], float] = field(default_factory=dict)
     base: float = 0.0
+    #: The share of toxic documents among all.
+    prior: float = 0.5
     _checked: set[str] = field(default_factory=set)
-    _hits: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
+    _hits: dict[str, list[tuple[str, int, str]]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self._lexicon = FuzzyLexicon(self.terms)
 
-    def hits(self, texts: list[str]) -> Iterator[list[tuple[str, int, float]]]:
-        """For each text, its matches: term, edits, and a weight from their context."""
+    def hits(self, texts: list[str]) -> Iterator[list[tuple[str, int, float, str]]]:
+        """For each text, its matches: term, edits, a weight from their context, and the word."""
         tokens = [text.split() for text in texts]
         if len(self._checked) > REMEMBERED:
             self._checked = set()
         sets = [set(own) for own in tokens]
         new = set().union(*sets) - self._checked
         match = self._lexicon.match
+        learned = bool(self.worth)
         for token in new:
-            if found := [hit for word in _words(token) if (hit := match(word))]:
+            # Once the worth of terms is known, common words that happen to be near one are no matches.
+            if found := [(*hit, word) for word in _words(token)
+                         if (hit := match(word)) and (not learned or self._evidence(*hit) > 0)]:
                 self._hits[token] = found
         self._checked |= new
         for own, distinct in zip(tokens, sets):
             there = distinct & self._hits.keys()
-            yield [(*hit, self.context(own, i)) for i, t in enumerate(own) if t in there
-                   for hit in self._hits[t]] if there else []
+            yield [(term, edits, self.context(own, i) if learned else 1.0, word) for i, t in enumerate(own)
+                   if t in there for term, edits, word in self._hits[t]] if there else []
 
     @staticmethod
     def context(tokens: list[str], at: int) -> float:
@@ -91,21 +102,52 @@ class ToxicityModel:
         return weight * (REPORTED_WEIGHT if before & REPORTING else 1.0)
 
     def scores(self, texts: list[str]) -> list[float]:
-        """The strongest match of each text, or the share of toxic documents among those without a match."""
-        return [max([self.base, *(self.worth.get((term, edits), 0.75) * weight for term, edits, weight in found)])
-                for found in self.hits(texts)]
+        """The chance that each text is toxic, given its different matched words.
+
+        Quoted matches do not weaken the writer's own: the score is the largest
+        that the matches of some weight or more give, times that weight.  A text
+        without a match gets the share of toxic documents among those.
+        """
+        return [self._score(found) if found else self.base for found in self.hits(texts)]
+
+    def _score(self, found: list[tuple[str, int, float, str]]) -> float:
+        said: dict[str, tuple[float, float]] = {}
+        for term, edits, weight, word in found:
+            said[word] = max(said.get(word, (0.0, 0.0)), (weight, self._evidence(term, edits)))
+        best, odds = self.base, _log_odds(self.prior)
+        for weight, evidence in sorted(said.values(), reverse=True):
+            odds += evidence
+            best = max(best, weight / (1 + math.exp(-odds)))
+        return best
+
+    def _evidence(self, term: str, edits: int) -> float:
+        """What a match adds to the log-odds; a misspelling not seen in training is worth no more than the term.
+
+        Words near a term that is itself a weak sign add nothing: most of them are other words.
+        """
+        if edits and self.worth.get((term, 0), 1.0) < THRESHOLD:
+            return 0.0
+        worth = self.worth.get((term, edits))
+        if worth is None:
+            worth = min(UNSEEN_WORTH, self.worth.get((term, 0), UNSEEN_WORTH))
+        return _log_odds(worth) - _log_odds(self.prior)
+
+
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
 
 
 def _learn_terms(rows: DataFrame) -> list[str]:
     """Every word and stem that tells toxic documents from others, but none whose words another one matches."""
-    words = rows.select("toxic", F.explode(F.array_distinct(
-        F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where("length(word) >= 4")
-    counts = stored(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
-    stems = counts.select("toxic", "clean", F.explode(F.filter(
-        F.array(*(F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LETTERS)),
-        lambda s: s.isNotNull())).alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    good = counts.unionByName(stems).where(
-        f"toxic >= {MIN_SUPPORT} AND toxic >= {MIN_PRECISION} * (toxic + clean)")
+    def forms(word: F.Column) -> F.Column:
+        return F.array(word, *(F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LETTERS))
+
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
+    # A document counts once for a stem, however many of its words begin with it.
+    good = (rows.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(words, forms)))).alias("word"))
+            .where("word IS NOT NULL").groupBy("word")
+            .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+            .where(f"toxic >= {MIN_SUPPORT} AND toxic >= {MIN_PRECISION} * (toxic + clean)"))
     return choose_terms({r.word: (r.toxic, r.clean) for r in good.orderBy(F.desc("toxic"), "word").limit(CANDIDATES).collect()})
 
 
@@ -167,17 +209,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
             found = []
             for texts in in_chunks(t.as_py() for t in batch["text"]):
                 for hits in model.hits(texts):
-                    kinds = {(term, edits) for term, edits, _ in hits}
+                    kinds = {(word, term, edits) for term, edits, _, word in hits}
                     # A misspelling is judged where no term is spelled right.
-                    exact = {k for k in kinds if not k[1]}
+                    exact = {k for k in kinds if not k[2]}
                     mark = next(toxic)
-                    found += [(*kind, mark) for kind in exact or kinds or {("", 0)}]
+                    found += [(*kind[1:], mark) for kind in exact or kinds or {("", "", 0)}]
             yield pa.record_batch([pa.array([f[i] for f in found], kind) for i, kind in enumerate(
                 (pa.string(), pa.int32(), pa.int32()))], names=["term", "edits", "toxic"])
 
     seen = (rows.select("text", "toxic").mapInArrow(run, "term string, edits int, toxic int")
             .groupBy("term", "edits").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect())
-    model.worth = {(r.term, r.edits): (r.toxic + 3) / (r.n + 4) for r in seen if r.term}
+    share = rows.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).first()
+    model.prior = ((share.toxic or 0) + 1) / (share.n + 2)
+    # Few documents say little: the counts start from what an average document would give.
+    model.worth = {(r.term, r.edits): (r.toxic + PRIOR_ROWS * model.prior) / (r.n + PRIOR_ROWS) for r in seen if r.term}
     model.base = next((r.toxic / r.n for r in seen if not r.term), 0.0)
     return model
 

@@ -225,6 +225,18 @@ def test_toxicity_tells_abuse_from_quotation(spark, docs, empty):
     assert toxicity.score_toxicity(empty, model).count() == 0
 
 
+def test_weak_signs_add_up(spark):
+    # Made-up words: each stands in 30 toxic and 10 clean documents, but in clean ones always alone.
+    signs = ["grumbold", "snorvel", "plimwit"]
+    rows = [(i, f"w{i} {' '.join(signs)}", 1) for i in range(30)]
+    rows += [(i, f"w{i} {signs[i % 3]}", 0) for i in range(30, 60)]
+    rows += [(i, f"w{i} friend", 0) for i in range(60, 150)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    one, repeated, several = model.scores(["a grumbold", "grumbold grumbold grumbold", "grumbold, snorvel and plimwit"])
+    assert one == repeated < 0.7 < 0.9 < several
+
+
 def test_every_telling_word_enters_the_lexicon(spark):
     # Made-up insults that always stand together: each is enough on its own.
     insults = ["grumbold", "snorvel", "plimwit", "drazzock", "fuddern"]
