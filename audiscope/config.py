@@ -48,3 +48,25 @@ MODEL_SEED = 7
 
 # Bins of the approximate ROC evaluator.
 ROC_BINS = 1000
+
+# Topics of owner comments: their number, passes over the comments, and how many
+# terms the model holds.
+TOPICS = 10
+TOPIC_ROUNDS = 20
+TOPIC_VOCABULARY = 1 << 18
+
+# Redraws of the users behind the interval of the owner share.
+INTERVAL_DRAWS = 2000
+
+# Cross-validation: folds, and the settings tried for each classifier, the
+# default one first.
+TUNING_FOLDS = 3
+TUNING_SETTINGS = {
+    "logistic": (
+        {"reg": LOGISTIC_REG, "l1_ratio": LOGISTIC_L1_RATIO},
+        {"reg": 0.01, "l1_ratio": LOGISTIC_L1_RATIO},
+        {"reg": 0.01, "l1_ratio": 0.0},
+    ),
+    "random_forest": ({"trees": FOREST_TREES, "depth": TREE_DEPTH}, {"trees": 40, "depth": 8}),
+    "boosted_trees": ({"rounds": BOOSTED_ROUNDS, "depth": TREE_DEPTH}, {"rounds": 20, "depth": 4}),
+}

@@ -138,3 +138,25 @@ def audience_overlap(cleaned: DataFrame, audience: DataFrame, k: int = 3) -> Dat
     shared = (fans.join(visits, "userid").where(F.col("creator_name") != F.col("other_creator"))
               .groupBy("creator_name", "other_creator", "n_audience").agg(F.count(F.lit(1)).alias("n_shared")))
     return shared.withColumn("share", F.col("n_shared") / F.col("n_audience"))
+
+
+def video_audience(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """Commenters and owners per video: video_id, n_users, n_positive_users, n_audience_users, share.
+
+    ``comments`` holds userid, posted_at and the flags positive and audience
+    (positive or predicted), ``videos`` video_id, userid and posted_at; a
+    comment belongs to every video listed with its user and time.  Both sides
+    are reduced to different keys before they are joined, so a commenter or
+    video with very many rows is summed up inside each task, and repeated rows
+    change nothing.
+    """
+    at = ["userid", "posted_at"]
+    written = (comments.dropna(subset=at).groupBy(*at)
+               .agg(F.max("positive").alias("_positive"), F.max("audience").alias("_audience")))
+    seen = videos.dropna(subset=at).select("video_id", *at).distinct()
+    per_user = (seen.join(written, at).groupBy("video_id", "userid")
+                .agg(F.max("_positive").alias("_positive"), F.max("_audience").alias("_audience")))
+    return (per_user.groupBy("video_id")
+            .agg(F.count(F.lit(1)).alias("n_users"), F.count_if("_positive").alias("n_positive_users"),
+                 F.count_if("_audience").alias("n_audience_users"))
+            .withColumn("share", F.col("n_audience_users") / F.col("n_users")))

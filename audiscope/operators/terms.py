@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiscope.functions.rules import NEGATIVE, POSITIVE
+from audiscope.functions.rules import NEGATIVE, POSITIVE, RuleSet
 from audiscope.functions.text import remove_stop_words, stop_words
 from audiscope.operators.ordering import top_k, with_rank
 
@@ -90,3 +90,21 @@ def creator_top_terms(rows: DataFrame, k: int = 10, terms_col: str = "terms") ->
     return (counts.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select("creator_name", F.col("rank").cast("int"), "term", "n"))
+
+
+def phrase_candidates(scored: DataFrame, rules: RuleSet) -> DataFrame:
+    """Pairs of neighbouring tokens that start with an exclude phrase, such as 'my husky', and how owner-like they are.
+
+    ``scored`` holds userid, tokens and prediction.  A row counts once for each
+    different phrase in it.  Output: phrase, n_rows, n_users, n_predicted
+    (rows with prediction 1.0) and share, their part of the rows.
+    """
+    pairs = F.zip_with(F.slice("tokens", 1, F.greatest(F.size("tokens") - 1, F.lit(0))),
+                       F.slice("tokens", 2, F.greatest(F.size("tokens"), F.lit(0))),
+                       lambda a, b: F.when(a.isin(list(rules.exclude)), F.concat(a, F.lit(" "), b)))
+    per_user = (scored.select("userid", (F.col("prediction") == 1.0).alias("_predicted"),
+                              F.explode(F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))).alias("phrase"))
+                .groupBy("phrase", "userid").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_predicted").alias("_p")))
+    return (per_user.groupBy("phrase")
+            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_users"), F.sum("_p").alias("n_predicted"))
+            .withColumn("share", F.col("n_predicted") / F.col("n_rows")))

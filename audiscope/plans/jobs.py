@@ -34,7 +34,7 @@ COMMENT_COLS = ("creator_name", "userid", "comment")
 SAMPLE_KEY = ("row_key", "creator_name", "userid", "comment")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -70,13 +70,13 @@ def comment_cleaning_job(raw: DataFrame, out: str) -> DataFrame:
     ``out/cleaned`` (creator_name, userid, comment, row_key).
     """
     cleaning.column_profile(raw).write.mode("overwrite").parquet(f"{out}/raw_profile")
-    return _write(cleaning.clean_comments(raw, with_row_key=True), f"{out}/cleaned")
+    return write_table(cleaning.clean_comments(raw, with_row_key=True), f"{out}/cleaned")
 
 
 def comment_labelling_job(cleaned: DataFrame, rules: RuleSet, out: str) -> DataFrame:
     """Label and tokenize cleaned comments; writes ``out/labelled``."""
     labelled = labelling.label_comments(cleaned, rules, with_tokens=True)
-    return _write(labelled, f"{out}/labelled")
+    return write_table(labelled, f"{out}/labelled")
 
 
 def class_sizes(labelled: DataFrame) -> tuple[int, int]:
@@ -110,7 +110,7 @@ def training_set_job(labelled: DataFrame, w2v: models.Word2VecModel, out: str,
     rows = positives.unionByName(negatives).select(
         *COMMENT_COLS, "row_key", "tokens", F.col("is_positive").cast("int").alias("label"))
     embedded = models.embed(w2v, rows).drop("tokens")
-    return _write(embedded, f"{out}/training_set")
+    return write_table(embedded, f"{out}/training_set")
 
 
 def split_training_set(training: DataFrame, train_fraction: float = config.TRAIN_FRACTION,
@@ -129,7 +129,7 @@ def fit_model_job(name: str, train: DataFrame, out: str):
 def score_holdout_job(name: str, model, test: DataFrame, out: str) -> DataFrame:
     """Score the test part with one model; writes ``out/holdout/<name>``."""
     scored = models.score(model, test).select(*COMMENT_COLS, "row_key", "label", "score", "prediction")
-    return _write(scored, f"{out}/holdout/{name}")
+    return write_table(scored, f"{out}/holdout/{name}")
 
 
 def holdout_metrics(name: str, scored: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def unknown_scoring_job(labelled: DataFrame, w2v: models.Word2VecModel, model, o
     """Score every unknown row; writes ``out/scored_unknown``."""
     unknown = labelled.where(F.col("cohort") == UNKNOWN).select(*COMMENT_COLS, "row_key", "tokens")
     scored = models.score(model, models.embed(w2v, unknown))
-    return _write(scored.select(*COMMENT_COLS, "row_key", "tokens", "score", "prediction"),
+    return write_table(scored.select(*COMMENT_COLS, "row_key", "tokens", "score", "prediction"),
                   f"{out}/scored_unknown")
 
 
@@ -196,7 +196,7 @@ class AudienceRun:
         run.scorer = name
         return run
 
-    def _table(self, name: str, build) -> DataFrame:
+    def table(self, name: str, build) -> DataFrame:
         got = _read(self.spark, f"{self.out}/{name}")
         return got if got is not None else build()
 
@@ -207,20 +207,20 @@ class AudienceRun:
         """The raw comments; those of CSV exports are written first, with their rejects beside them."""
         if not self.from_csv:
             return read_comments(self.spark, self.tables_dir)
-        return self._table("ingest/comments", lambda: ingest_job(read_csv_lines(self.spark, self.tables_dir),
+        return self.table("ingest/comments", lambda: ingest_job(read_csv_lines(self.spark, self.tables_dir),
                                                                  f"{self.out}/ingest"))
 
     def cleaned(self) -> DataFrame:
         if self.base:
             return self.base.cleaned()
-        return self._table("cleaned", lambda: comment_cleaning_job(self.comments(), self.out))
+        return self.table("cleaned", lambda: comment_cleaning_job(self.comments(), self.out))
 
     def raw_profile(self) -> DataFrame:
         self.cleaned()
         return self.spark.read.parquet(f"{self.out}/raw_profile")
 
     def labelled(self) -> DataFrame:
-        return self._table("labelled", lambda: comment_labelling_job(self.cleaned(), self.rules(), self.out))
+        return self.table("labelled", lambda: comment_labelling_job(self.cleaned(), self.rules(), self.out))
 
     def word_vectors(self) -> models.Word2VecModel:
         if self.base:
@@ -231,7 +231,7 @@ class AudienceRun:
         return word_vectors_job(self.labelled(), self.out)
 
     def training_set(self) -> DataFrame:
-        return self._table("training_set", lambda: training_set_job(self.labelled(), self.word_vectors(), self.out))
+        return self.table("training_set", lambda: training_set_job(self.labelled(), self.word_vectors(), self.out))
 
     def split(self) -> tuple[DataFrame, DataFrame]:
         return split_training_set(self.training_set())
@@ -243,7 +243,7 @@ class AudienceRun:
         return fit_model_job(name, self.split()[0], self.out)
 
     def holdout(self, name: str) -> DataFrame:
-        return self._table(f"holdout/{name}", lambda: score_holdout_job(name, self.model(name), self.split()[1],
+        return self.table(f"holdout/{name}", lambda: score_holdout_job(name, self.model(name), self.split()[1],
                                                                          self.out))
 
     def model_metrics(self, parallelism: int = len(models.MODEL_NAMES)) -> DataFrame:
@@ -265,29 +265,29 @@ class AudienceRun:
             out = rows[0]
             for row in rows[1:]:
                 out = out.unionByName(row)
-            return _write(out, f"{self.out}/model_metrics")
-        return self._table("model_metrics", build)
+            return write_table(out, f"{self.out}/model_metrics")
+        return self.table("model_metrics", build)
 
     def scored_unknown(self) -> DataFrame:
-        return self._table(f"{self.scorer}/scored_unknown", lambda: unknown_scoring_job(
+        return self.table(f"{self.scorer}/scored_unknown", lambda: unknown_scoring_job(
             self.labelled(), self.word_vectors(), self.model(self.scorer), f"{self.out}/{self.scorer}"))
 
     def owner_fraction(self) -> DataFrame:
-        return self._table(f"{self.scorer}/owner_fraction", lambda: _write(
+        return self.table(f"{self.scorer}/owner_fraction", lambda: write_table(
             audience.audience_fraction(self.labelled(), self.scored_unknown()), f"{self.out}/{self.scorer}/owner_fraction"))
 
     def owner_terms(self) -> DataFrame:
         def build():
             rows = owner_rows(self.labelled(), self.scored_unknown())
             counts = terms.term_frequency(rows.withColumn("terms", without_stop_words("tokens", stop_words())))
-            return _write(terms.ranked_terms(counts), f"{self.out}/{self.scorer}/owner_terms")
-        return self._table(f"{self.scorer}/owner_terms", build)
+            return write_table(terms.ranked_terms(counts), f"{self.out}/{self.scorer}/owner_terms")
+        return self.table(f"{self.scorer}/owner_terms", build)
 
     def owner_creators(self) -> DataFrame:
-        return self._table(f"{self.scorer}/owner_creators", lambda: _write(
+        return self.table(f"{self.scorer}/owner_creators", lambda: write_table(
             audience.owner_creators(owner_rows(self.labelled(), self.scored_unknown())),
             f"{self.out}/{self.scorer}/owner_creators"))
 
     def audience_users(self) -> DataFrame:
-        return self._table(f"{self.scorer}/audience_users", lambda: _write(
+        return self.table(f"{self.scorer}/audience_users", lambda: write_table(
             audience.audience_user_list(self.labelled(), self.scored_unknown()), f"{self.out}/{self.scorer}/audience_users"))

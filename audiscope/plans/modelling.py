@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiscope.operators import audience, incremental, labelling, models
+from audiscope.operators import audience, incremental, labelling, models, terms
+from audiscope.plans import insights
 from audiscope.plans.base import rule_sets
 from audiscope.plans.jobs import COMMENT_COLS, AudienceRun, class_sizes, owner_rows
 from audiscope.session import scratch_path
@@ -144,6 +145,37 @@ def owner_share_by_rule_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def user_owner_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every commenter classified as owner or not by a model of whole commenters."""
+    return insights.scored_users(AudienceRun(spark, tables_dir))
+
+
+def owner_fraction_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The owner share of commenters, corrected for the model's errors, with a 95% interval."""
+    return insights.owner_fraction_interval(AudienceRun(spark, tables_dir))
+
+
+def model_tuning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated AUC of several settings of the three classifiers."""
+    return insights.tuned_models(AudienceRun(spark, tables_dir))
+
+
+def owner_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The terms of owners grouped into topics."""
+    return insights.owner_topics(AudienceRun(spark, tables_dir))
+
+
+def video_audience_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commenters and owners among them for every video."""
+    return insights.video_audience(AudienceRun(spark, tables_dir))
+
+
+def owner_phrase_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases such as 'my husky' that the rules miss and the model links to owners."""
+    run = AudienceRun(spark, tables_dir)
+    return terms.phrase_candidates(run.scored_unknown(), run.rules())
+
+
 def csv_owner_audience_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job from CSV exports: record and row counts with the owner fraction; every step is written."""
     run = AudienceRun(spark, tables_dir, from_csv=True)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 COMMENTS = "video_comments"
 RULES = "audience_rules"
 CSV_LINES = "comment_csv_lines"
+VIDEOS = "comment_videos"
 
 COMMENT_SCHEMA = ("creator_name string, userid bigint, comment string, "
                   "posted_at timestamp, ingested_at timestamp")
 RULE_SCHEMA = "rule_set string, kind string, phrase string"
+VIDEO_SCHEMA = "video_id bigint, userid bigint, posted_at timestamp"
 CSV_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
@@ -50,3 +52,8 @@ def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical lines of CSV export files: file_name, line_no, line."""
     return read_table(spark, tables_dir, CSV_LINES, CSV_LINE_SCHEMA)
+
+
+def read_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The video each comment was left on: video_id, userid, posted_at."""
+    return read_table(spark, tables_dir, VIDEOS, VIDEO_SCHEMA)
