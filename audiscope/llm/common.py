@@ -34,6 +34,11 @@ def bucket_of(doc_id: Column, buckets: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % buckets
 
 
+def drawn_by_id(rows: DataFrame, share: Column | float) -> DataFrame:
+    """The rows whose doc_id hashes into the lowest ``share`` (0 to 1) of all 64-bit values."""
+    return rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < share)
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add the 0-based position of each row in the total order ``order``.
 

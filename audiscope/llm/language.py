@@ -14,16 +14,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audiscope.llm.common import bucket_of, in_chunks, read_documents, stored
+from audiscope.llm.common import bucket_of, drawn_by_id, in_chunks, read_documents, stored
 
-#: Labelled documents that the word and n-gram frequencies are learned from, about.
+#: Labelled documents that the word and n-gram frequencies are learned from, about; each language has an equal part.
 FIT_ROWS = 6_000
-#: Most frequent words, and character n-grams, that the model keeps.
-KEPT_WORDS = 30_000
-KEPT_GRAMS = 30_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 #: Words whose scores a task remembers at one time.
@@ -35,31 +32,36 @@ def _has_letter(word: str) -> bool:
     return any(map(str.isalpha, word))
 
 
+@dataclass
+class LogFrequencies:
+    """Log frequencies of words or n-grams: the row of each in a table with one column per language."""
+
+    row: dict[str, int]
+    table: np.ndarray
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and n-grams, one value per language."""
+    """What is known of each language's words and n-grams."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: LogFrequencies
+    grams: LogFrequencies
     known: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray = field(default_factory=lambda: np.empty((0, 0)))
 
     def word_score(self, word: str) -> np.ndarray:
         """The log frequency of ``word`` in each language, from its n-grams if it was never seen."""
-        if (seen := self.words.get(word)) is not None:
-            return seen
+        if (seen := self.words.row.get(word)) is not None:
+            return self.words.table[seen]
         padded = f"_{word}_"
-        total = np.zeros(len(self.languages))
-        start = found = 0
-        while start < len(padded):
+        found = []
+        for start in range(len(padded)):
             for size in range(min(LONGEST_GRAM, len(padded) - start), 0, -1):
-                if (gram := self.grams.get(padded[start:start + size])) is not None:
-                    total += gram
-                    found += 1
+                if (gram := self.grams.row.get(padded[start:start + size])) is not None:
+                    found.append(gram)
                     break
-            start += 1
-        return total / max(found, 1)
+        return self.grams.table[found].sum(axis=0) / max(len(found), 1)
 
     def learn(self, tokens: list[str]) -> None:
         """Remember the summed score of each token's words, and how many words it has."""
@@ -93,31 +95,31 @@ class LanguageModel:
         return names, beliefs
 
 
-def _log_frequencies(counts: DataFrame, unit: str, languages: list[str], kept: int) -> dict[str, np.ndarray]:
-    """The ``kept`` most frequent units of ``counts`` (unit, lang, n) with their log frequency in each language."""
+def _log_frequencies(counts: DataFrame, unit: str, languages: list[str]) -> LogFrequencies:
+    """The log frequency of every unit of ``counts`` (unit, lang, n) in each language; the sample bounds their number."""
     place = {name: i for i, name in enumerate(languages)}
-    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    rows = (counts.groupBy(unit).agg(F.sum("n").alias("_all"), F.collect_list(F.struct("lang", "n")).alias("by"))
-            .orderBy(F.desc("_all"), unit).limit(kept).collect())
-    size = np.array([totals.get(name, 0) for name in languages], float) + len(rows) + 1
-    found = {}
-    for row in rows:
-        n = np.full(len(languages), 0.5)
-        for lang, count in row.by:
-            n[place[lang]] += count
-        found[row[unit]] = np.log(n / size)
-    return found
+    found = counts.select(unit, "lang", "n").toArrow().to_pydict()
+    row = {name: i for i, name in enumerate(dict.fromkeys(found[unit]))}
+    table = np.full((len(row), len(languages)), 0.5)
+    for name, lang, n in zip(found[unit], found["lang"], found["n"]):
+        table[row[name], place[lang]] += n
+    size = (table - 0.5).sum(axis=0) + len(row) + 1
+    return LogFrequencies(row, np.log(table / size))
 
 
 def fit_languages(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang), of which about ``fit_rows`` rows are drawn by their id.
 
-    Rows without text or lang teach nothing.  Without any such row the model
-    knows no language.
+    Each language gives an equal part of them, or all it has.  Rows without
+    text or lang teach nothing.  Without any such row the model knows no
+    language.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = fit_rows / max(known.count(), 1)
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sizes = known.groupBy("lang").count()
+    part = fit_rows / F.count(F.lit(1)).over(Window.partitionBy())
+    # One row per language.
+    shares = F.broadcast(sizes.select(F.col("lang").alias("_lang"), (part / F.col("count")).alias("_share")))
+    drawn = drawn_by_id(known.join(shares, F.col("lang") == F.col("_lang")), F.col("_share"))
     words = stored(drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
                    .where("word <> ''").groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n")))
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
@@ -126,14 +128,16 @@ def fit_languages(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageMode
         f"flatten(transform(sequence(1, {LONGEST_GRAM}), s -> "
         "if(length(_word) < s, array(), transform(sequence(1, length(_word) - s + 1), i -> substring(_word, i, s)))))"
     )).alias("gram")).groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    return LanguageModel(languages, _log_frequencies(words, "word", languages, KEPT_WORDS),
-                         _log_frequencies(grams, "gram", languages, KEPT_GRAMS))
+    return LanguageModel(languages, _log_frequencies(words, "word", languages),
+                         _log_frequencies(grams, "gram", languages))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every row of ``docs`` (doc_id, text, ...).
 
     A text that is null or has no letter gets the language ``und`` and score 0.
+    Each row is judged on its own, so repeated rows, other columns and an empty
+    table need no care.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -102,15 +102,17 @@ def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = No
 
     Spark does not promise to read files in the order they were written, so a
     column named ``position`` can be added: sorting by it gives the mix again.
-    Rows that share a doc_id share a position.
+    It takes the place of a column of that name.  Rows that share a doc_id
+    share a position.
     """
+    kept = [f"_row.`{c}`" for c in docs.columns if c != position]
     own = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_id"))
     places = mix_sources(docs, weights).groupBy("doc_id").agg(
         F.min(F.col("slot") * BLOCK_ROWS + F.col("offset")).alias("_place"))
     return (own.join(places, F.col("_id").eqNullSafe(F.col("doc_id")), "left")
             .repartitionByRange(F.col("_place"), F.col("_id"))
             .sortWithinPartitions("_place", "_id")
-            .select("_row.*", *([F.col("_place").alias(position)] if position else [])))
+            .select(*kept, *([F.col("_place").alias(position)] if position else [])))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ differ by one at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiscope.llm.common import read_documents, stored, utf8_bytes, with_position
@@ -45,9 +45,20 @@ def assign_shards(docs: DataFrame, n_shards: int = SHARDS, seed: int = SEED, car
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
-    """Write whole documents below ``path``, a folder per shard, each file in slot order."""
-    placed = docs.join(shards.select("doc_id", "shard", "slot"), "doc_id")
+    """Write whole documents below ``path``, a folder per shard, each file in slot order.
+
+    ``shards`` comes from ``assign_shards``.  Rows that share a doc_id take
+    that id's slots in the order of their texts.  Columns named shard or slot are
+    replaced.
+    """
+    def numbered(rows: DataFrame, *order: str) -> DataFrame:
+        return rows.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)))
+
+    own = numbered(docs.drop("shard", "slot"), "text").withColumnRenamed("doc_id", "_id").withColumnRenamed("_copy", "_own")
+    slots = numbered(shards.select("doc_id", "shard", "slot"), "shard", "slot")
+    placed = own.join(slots, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_own") == F.col("_copy")))
     (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+     .select("doc_id", *(c for c in docs.columns if c not in ("doc_id", "shard", "slot")), "slot", "shard")
      .write.partitionBy("shard").parquet(path))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from audiscope.llm.common import bucket_of, in_chunks, read_documents, stored
+from audiscope.llm.common import bucket_of, drawn_by_id, in_chunks, read_documents, stored
 from audiscope.llm.fuzzy_lexicon import FuzzyLexicon
 from audiscope.sources.tables import read_table
 
@@ -30,8 +30,6 @@ THRESHOLD = 0.7
 #: A term is learned from this many toxic documents at least, and this share of the documents with it being toxic.
 MIN_SUPPORT = 3
 MIN_PRECISION = 0.7
-#: Candidate terms considered, those in most toxic documents first.
-CANDIDATES = 5_000
 STEM_LETTERS = (4, 5, 6, 7)
 #: Words looked at on either side of a term.
 WINDOW = 6
@@ -148,7 +146,7 @@ def _learn_terms(rows: DataFrame) -> list[str]:
             .where("word IS NOT NULL").groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
             .where(f"toxic >= {MIN_SUPPORT} AND toxic >= {MIN_PRECISION} * (toxic + clean)"))
-    return choose_terms({r.word: (r.toxic, r.clean) for r in good.orderBy(F.desc("toxic"), "word").limit(CANDIDATES).collect()})
+    return choose_terms({r.word: (r.toxic, r.clean) for r in good.collect()})
 
 
 def choose_terms(counts: dict[str, tuple[int, int]]) -> list[str]:
@@ -191,16 +189,17 @@ def choose_terms(counts: dict[str, tuple[int, int]]) -> list[str]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    About ``fit_rows`` labels are drawn by their id; equal texts count once.
+    About ``fit_rows`` labels are drawn by their id.  Equal texts count once,
+    as toxic if any of them is marked so.
     Without labels the lexicon is empty and every score is 0.
     """
     marked = labels.where("toxic IS NOT NULL")
     share = fit_rows / max(marked.count(), 1)
-    drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    drawn = drawn_by_id(marked, share)
     # The drawn labels are bounded by fit_rows, so they fit on every executor.
     ids = F.broadcast(drawn.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")))
-    rows = stored(docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
-                  .where("text IS NOT NULL").dropDuplicates(["text"]))
+    rows = stored(docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id")).where("text IS NOT NULL")
+                  .groupBy("text").agg(F.max("toxic").alias("toxic")))
     model = ToxicityModel(_learn_terms(rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,6 +230,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     """``docs`` with its rows and columns as they are, and the column ``name`` (0 to 1) added.
 
     A null text scores as an empty one: as a document without any match.
+    Repeated rows score alike, and an empty table stays empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
