@@ -30,6 +30,8 @@ TOKENIZER = "piece_bpe_32k.model"
 SAMPLES = 2
 SEED = 43
 _SPACE = "▁"
+#: Characters of text whose lattices are held at one time.
+LATTICE_CHARS = 400_000
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 #: Pieces are taken to follow Zipf's law in the order of the vocabulary, shifted by this many ranks.
 _ZIPF_SHIFT = 2.7
@@ -304,7 +306,7 @@ def sample_segmentations(docs: DataFrame, tokenizer: str, k: int = SAMPLES, seed
         lattice = _lattices.get(tokenizer) or _lattices.setdefault(tokenizer, PieceLattice(tokenizer))
         for batch in batches:
             at = 0
-            for texts in in_chunks(t.as_py() for t in batch["text"]):
+            for texts in in_chunks((t.as_py() for t in batch["text"]), LATTICE_CHARS):
                 names, *others = (batch[c].slice(at, len(texts)) for c in ("doc_id", *carried))
                 at += len(texts)
                 found = lattice.sample_batch(texts, names.to_pylist(), k, seed)
