@@ -17,6 +17,8 @@ import numpy as np
 
 #: Ids of one block.
 BLOCK_IDS = 2048
+#: Blocks coded side by side at most; they bound the memory that a long stream takes.
+LANES = 1024
 _TABLE = 2048
 _ONE = 1 << 16
 _REFRESH = 128
@@ -79,6 +81,8 @@ def encode(ids: np.ndarray, n_ids: int, block: int = BLOCK_IDS) -> list[bytes]:
         return []
     if block > BLOCK_IDS:
         raise ValueError(f"a block holds {BLOCK_IDS} ids at most")
+    if len(ids) > LANES * block:
+        return [p for at in range(0, len(ids), LANES * block) for p in encode(ids[at:at + LANES * block], n_ids, block)]
     lanes = -(-len(ids) // block)
     steps = min(block, len(ids))
     grid = np.zeros(lanes * block, np.int64)
@@ -141,6 +145,9 @@ def decode(payloads: list[bytes], count: int, n_ids: int, block: int = BLOCK_IDS
     lanes = len(payloads)
     if not lanes:
         return np.empty(0, np.int64)
+    if lanes > LANES:
+        return np.concatenate([decode(payloads[at:at + LANES], min(count - at * block, LANES * block), n_ids, block)
+                               for at in range(0, lanes, LANES)])
     for i, payload in enumerate(payloads):
         if zlib.crc32(payload[4:]).to_bytes(4, "little") != payload[:4]:
             raise ValueError(f"block {i} is damaged")

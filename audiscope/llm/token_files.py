@@ -24,8 +24,11 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 #: A segment ends with the document that takes it past this many ids.
 SEGMENT_IDS = 2_000_000
-#: Words whose ids a Python worker remembers at one time.
-REMEMBERED = 400_000
+#: Words whose ids a Python worker remembers at one time, and new words that the library encodes in one call.
+REMEMBERED = 60_000
+NEW_WORDS = 5_000
+#: Characters of text that are encoded at one time.
+ENCODED_CHARS = 400_000
 
 _SEGMENT = "part int, start_in_part bigint, n_ids bigint, vocabulary int, doc_ids array<{id}>, n_tokens array<bigint>, blocks array<binary>"
 
@@ -57,8 +60,10 @@ class WordEncoder:
         again = new & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         new = list(new - again)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        for at in range(0, len(new), NEW_WORDS):
+            group = new[at:at + NEW_WORDS]
+            found = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(group, found))
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
@@ -95,7 +100,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                                 ("n_tokens", pa.list_(pa.int64())), ("blocks", pa.list_(pa.binary()))])
             ids = iter(batch["doc_id"].to_pylist())
             part = batch["part"][0].as_py() if len(batch) else part
-            for texts in in_chunks(value.as_py() for value in batch["text"]):
+            for texts in in_chunks((value.as_py() for value in batch["text"]), ENCODED_CHARS):
                 for encoded in encoder.encode_batch(texts):
                     held.append(encoded + end)
                     names.append(next(ids))
