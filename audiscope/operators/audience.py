@@ -8,11 +8,12 @@ and the groups are then counted per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiscope.functions.rules import POSITIVE
 from audiscope.operators.ordering import top_k, with_rank
+from audiscope.session import checkpoint_dir
 
 RULE = "rule"
 MODEL = "model"
@@ -160,3 +161,48 @@ def video_audience(comments: DataFrame, videos: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_users"), F.count_if("_positive").alias("n_positive_users"),
                  F.count_if("_audience").alias("n_audience_users"))
             .withColumn("share", F.col("n_audience_users") / F.col("n_users")))
+
+
+def reach_plan(audience: DataFrame, goal: float = 0.5, tolerance: float = 0.9, tried: int = 200) -> DataFrame:
+    """Creators that together reach the share ``goal`` of the audience, picked one after another.
+
+    Each pick reaches at least ``tolerance`` times as many new users as the
+    best creator would.  Output: rank, creator_name, n_users, n_new_users,
+    n_reached_users, share.  Rows without a creator are left out.
+
+    A round lines up the ``tried`` creators with the most new users, largest
+    first, and counts each user for the first of them.  Those are the gains if
+    all are picked in turn.  No creator can gain more than at the start of the
+    round, so picks are right until one falls behind that by more than the
+    tolerance; the next round starts there.  Only the creators of a round
+    reach the driver.
+    """
+    spark = audience.sparkSession
+    checkpoint_dir(spark)
+    fans = audience.where(F.col("creator_name").isNotNull()).select("creator_name", "userid").distinct().checkpoint()
+    size = fans.select("userid").distinct().count()
+    picks: list[tuple[str, int]] = []
+    reached, waiting = 0, fans
+    while reached < goal * size:
+        best = (waiting.groupBy("creator_name").agg(F.count(F.lit(1)).alias("n"))
+                .orderBy(F.desc("n"), "creator_name").limit(tried).collect())
+        line = spark.createDataFrame([(r.creator_name, i) for i, r in enumerate(best)], "creator_name string, place int")
+        placed = waiting.join(F.broadcast(line), "creator_name").groupBy("userid").agg(F.min("place").alias("place"))
+        gains = dict(placed.groupBy("place").count().collect())
+        before = len(picks)
+        for place, creator in enumerate(best):
+            if gains.get(place, 0) < tolerance * creator.n or reached >= goal * size:
+                break
+            picks.append((creator.creator_name, gains[place]))
+            reached += gains[place]
+        served = F.broadcast(line.where(F.col("place") < len(picks) - before).select("creator_name"))
+        waiting = waiting.join(waiting.join(served, "creator_name").select("userid").distinct(), "userid", "left_anti").checkpoint()
+    chosen = spark.createDataFrame([(i + 1, name, gain) for i, (name, gain) in enumerate(picks)],
+                                   "rank int, creator_name string, n_new_users bigint")
+    totals = fans.join(F.broadcast(chosen), "creator_name").groupBy("rank", "creator_name", "n_new_users").agg(
+        F.count(F.lit(1)).alias("n_users"))
+    # One row per pick.
+    running = F.sum("n_new_users").over(Window.orderBy("rank"))
+    return (totals.withColumn("n_reached_users", running)
+            .select("rank", "creator_name", "n_users", "n_new_users", "n_reached_users",
+                    (F.col("n_reached_users") / size).alias("share")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiscope.operators import audience, incremental, labelling, models, terms
+from audiscope.operators.similar_terms import similar_terms
 from audiscope.plans import insights
 from audiscope.plans.base import rule_sets
 from audiscope.plans.jobs import COMMENT_COLS, AudienceRun, class_sizes, owner_rows
@@ -176,6 +177,30 @@ def owner_phrase_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.phrase_candidates(run.scored_unknown(), run.rules())
 
 
+def pet_type_audience_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dog owners told from cat owners in the whole audience."""
+    return insights.pet_types(AudienceRun(spark, tables_dir))
+
+
+def owner_term_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which owners began to use a term clearly more or less often."""
+    return insights.owner_term_changes(AudienceRun(spark, tables_dir))
+
+
+def creator_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creators that together reach half of the owner audience, each user counted once."""
+    run = AudienceRun(spark, tables_dir)
+    return audience.reach_plan(owner_rows(run.labelled(), run.scored_unknown()))
+
+
+def similar_owner_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each term of owner comments, the ten terms used most alike."""
+    run = AudienceRun(spark, tables_dir)
+    counts = terms.term_frequency(terms.with_terms(run.labelled().where("is_positive")))
+    vectors = models.word_vectors(run.word_vectors()).withColumnRenamed("word", "term")
+    return similar_terms(vectors.join(counts.select("term"), "term"))
+
+
 def csv_owner_audience_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job from CSV exports: record and row counts with the owner fraction; every step is written."""
     run = AudienceRun(spark, tables_dir, from_csv=True)

@@ -5,8 +5,10 @@ All comments, scores and users are made up for these tests.
 
 from __future__ import annotations
 
+import math
 import random
-from datetime import datetime, timezone
+import tempfile
+from datetime import date, datetime, timezone
 
 import numpy as np
 import pytest
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 from audiscope import config
 from audiscope.functions.rules import RuleSet
 from audiscope.functions.text import stop_words
-from audiscope.operators import audience, commenters, terms, topics
+from audiscope.operators import audience, commenters, similar_terms, term_changes, terms, topics
 from audiscope.plans import insights, modelling
 from audiscope.plans.jobs import AudienceRun
+from tests.fixtures import write_tables
 
 
 def test_user_features_weigh_comments_by_their_tokens(spark):
@@ -158,3 +161,97 @@ def test_term_weights_by_hand(spark):
     assert [tuple(r) for r in terms.term_weights(counts, 3).orderBy("term").collect()] == [("a", 4, 0.5), ("b", 4, 0.5), ("c", 8, 1.0)]
     assert [r.term for r in terms.term_weights(counts, 2).orderBy("term").collect()] == ["a", "c"]
     assert terms.term_weights(counts.limit(0)).isEmpty()
+
+
+def test_reach_plan_is_greedy_within_its_tolerance(spark):
+    draw = random.Random(3)
+    fans = {f"c{i}": set(draw.sample(range(600), 200 // (i + 1) + 3)) for i in range(40)}
+    # Two creators with nearly the same followers: the second one is not worth a booking.
+    fans["twin"] = set(list(fans["c0"])[:195])
+    rows = [(c, u) for c, users in fans.items() for u in users] * 2 + [(None, 9999)]
+    plan = audience.reach_plan(spark.createDataFrame(rows, "creator_name string, userid bigint"), tried=7).collect()
+    size, reached = len(set().union(*fans.values())), set()
+    for place, r in enumerate(sorted(plan, key=lambda r: r["rank"]), 1):
+        assert len(reached) < size / 2
+        gain = len(fans[r.creator_name] - reached)
+        assert gain >= 0.9 * max(len(users - reached) for users in fans.values())
+        reached |= fans[r.creator_name]
+        assert (r["rank"], r.n_users, r.n_new_users, r.n_reached_users) == (place, len(fans[r.creator_name]), gain, len(reached))
+        assert r.share == pytest.approx(len(reached) / size)
+    assert len(reached) >= size / 2 and "twin" not in {r.creator_name for r in plan[1:]}
+    assert audience.reach_plan(spark.createDataFrame([], "creator_name string, userid bigint")).isEmpty()
+
+
+def plain_changes(holding, rows, months):
+    """Changes of one term, from the definition."""
+    best = (0.0, None)
+    for m in range(1, len(rows)):
+        strength = 0.0
+        for part in (slice(0, m), slice(m, None)):
+            for n, total in ((sum(holding[part]), sum(holding)), (sum(rows[part]) - sum(holding[part]), sum(rows) - sum(holding))):
+                strength += 2 * n * math.log(n / (total * sum(rows[part]) / sum(rows))) if n else 0
+        if strength > best[0] + 1e-9:
+            best = (strength, m)
+    strength, m = best
+    if strength < 10:
+        return []
+    change = (months[m], sum(holding[:m]) / sum(rows[:m]), sum(holding[m:]) / sum(rows[m:]), strength)
+    return plain_changes(holding[:m], rows[:m], months[:m]) + [change] + plain_changes(holding[m:], rows[m:], months[m:])
+
+
+def test_term_changes_equal_brute_force(spark):
+    draw = random.Random(8)
+    months = [date(2019 + m // 12, m % 12 + 1, 1) for m in range(20) if m != 7]
+    chance = {"steady": lambda m: 0.3, "rising": lambda m: 0.05 + 0.5 * (m > 11), "fad": lambda m: 0.4 * (5 <= m < 9), "rare": lambda m: 0.01}
+    rows = [(month, [t for t, p in chance.items() if draw.random() < p(m)] * 2) for m, month in enumerate(months)
+            for _ in range(draw.randint(20, 60))]
+    found = term_changes.term_changes(spark.createDataFrame(rows, "month date, terms array<string>")).collect()
+    wanted = []
+    for term in chance:
+        totals = [sum(r[0] == m for r in rows) for m in months]
+        wanted += [(term, *c) for c in plain_changes([sum(r[0] == m and term in r[1] for r in rows) for m in months], totals, months)]
+    assert {r.term for r in found} == {"rising", "fad"} and len(found) == len(wanted)
+    for got, want in zip(sorted(map(tuple, found)), sorted(wanted)):
+        assert got[:2] == want[:2] and got[2:] == pytest.approx(want[2:])
+    assert term_changes.term_changes(spark.createDataFrame([], "month date, terms array<string>")).isEmpty()
+
+
+def test_similar_terms_equal_brute_force(spark):
+    draw = np.random.default_rng(2)
+    names = [f"t{i}" for i in range(120)] + ["é", "zero", "nil"]
+    vectors = {n: draw.normal(size=5).round(1).tolist() for n in names} | {"zero": [0.0] * 5, "nil": [0.0] * 5}
+    frame = spark.createDataFrame(list(vectors.items()), "term string, vector array<double>")
+    rows = similar_terms.similar_terms(frame, k=4).collect()
+    assert len(rows) == 4 * len(names)
+    for name in names:
+        def alike(other):
+            a, b = np.array(vectors[name]), np.array(vectors[other])
+            return float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b))) if a.any() and b.any() else 0.0
+
+        best = sorted((alike(o) for o in names if o != name), reverse=True)[:4]
+        own = sorted((r for r in rows if r.term == name), key=lambda r: r["rank"])
+        assert [r["rank"] for r in own] == [1, 2, 3, 4] and len({r.similar_term for r in own} - {name}) == 4
+        assert [r.similarity for r in own] == pytest.approx(best, abs=1e-12)
+        assert all(r.similarity == pytest.approx(alike(r.similar_term), abs=1e-12) for r in own)
+    assert similar_terms.similar_terms(frame.limit(1)).isEmpty() and similar_terms.similar_terms(frame.limit(3)).count() == 6
+
+
+def test_pets_of_the_whole_audience(spark, sf0001):
+    rows = modelling.pet_type_audience_job(spark, sf0001)
+    run = AudienceRun(spark, sf0001)
+    users = run.audience_users().select("userid")
+    assert rows.count() == users.count() and rows.select("userid").exceptAll(users).isEmpty()
+    assert rows.where("pet <> CASE WHEN says_dog AND says_cat THEN 'both' WHEN says_dog THEN 'dog' WHEN says_cat THEN 'cat' "
+                      "WHEN dog_score > 0.5 THEN 'dog' ELSE 'cat' END").isEmpty()
+    assert rows.where("says_dog").count() > 0 and rows.where("says_cat").count() > 0
+    assert spark.read.parquet(f"{run.out}/{run.scorer}/pets/metrics").count() == 1
+    near = modelling.similar_owner_terms(spark, sf0001)
+    assert near.select("term").distinct().count() * 10 == near.count()
+
+
+def test_pets_name_the_missing_one(spark, sf0001):
+    dogs = spark.createDataFrame([("pets", "owner", "my dog"), ("pets", "exclude", "my")], "rule_set string, kind string, phrase string")
+    folder = write_tables(spark, tempfile.mkdtemp(prefix="audiscope-tables-"),
+                          comments=spark.read.parquet(f"{sf0001}/video_comments.parquet"), rules=dogs)
+    with pytest.raises(ValueError, match="only of cats"):
+        insights.pet_types(AudienceRun(spark, folder, out=tempfile.mkdtemp(prefix="audiscope-run-")))
