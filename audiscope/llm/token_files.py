@@ -25,7 +25,7 @@ END_ID = 2
 #: A segment ends with the document that takes it past this many ids.
 SEGMENT_IDS = 2_000_000
 #: Words whose ids a Python worker remembers at one time, and new words that the library encodes in one call.
-REMEMBERED = 60_000
+REMEMBERED = 150_000
 NEW_WORDS = 5_000
 #: Characters of text that are encoded at one time.
 ENCODED_CHARS = 400_000
