@@ -6,13 +6,16 @@ the block with the earliest deadline in every slot meets all deadlines, so
 in any prefix of the mix each source is less than one block away from its
 target.  Weights are whole parts of a frame of slots.  The schedule repeats
 after each frame, so it is worked out once and every block's slot follows
-by arithmetic.
+by arithmetic.  The frame gets the length at which the weights come nearest
+to whole parts; each repetition adds what is left of the difference, less
+than one block, to a source's distance from its exact weight.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,10 @@ from audiscope.llm.common import read_documents, with_position
 
 #: Rows of one source that are placed together.
 BLOCK_ROWS = 16
-#: Slots of one frame; weights are rounded to this precision.
-FRAME = 1000
+#: Slots of one frame at most; sources below one part of it get one slot all the same.
+FRAME = 50_000
+#: Frame lengths that are tried, from the longest down; for a short frame only the upper twentieth.
+LENGTHS = 500
 #: Default weights are source sizes to this power: below 1, small sources gain.
 TEMPERATURE = 0.7
 SEED = 29
@@ -31,8 +36,15 @@ def frame_parts(weights: dict[str | None, float], frame: int = FRAME) -> dict[st
     """Whole slots of a frame for each source, one at least, as near to its weight as can be."""
     if any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    total = sum(weights.values())
-    return {source: max(1, round(frame * w / total)) for source, w in weights.items()}
+    shares = np.array(list(weights.values()), float) / sum(weights.values())
+    lengths = range(frame, frame - min(LENGTHS, frame // 20 + 1), -1)
+    slots = min(lengths, key=lambda n: np.abs(np.rint(shares * n) - shares * n).max().round(6))
+    # Shares that are whole but for the error of floating point stay whole.
+    exact = (shares * slots).round(6)
+    parts = np.floor(exact).astype(int)
+    short = slots - parts.sum()
+    parts[np.argsort(parts - exact, kind="stable")[:short]] += 1
+    return {source: max(1, int(part)) for source, part in zip(weights, parts)}
 
 
 def frame_schedule(parts: dict[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
