@@ -193,6 +193,11 @@ def creator_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.reach_plan(owner_rows(run.labelled(), run.scored_unknown()))
 
 
+def creator_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creators divided into communities that share many owners, to plan one campaign for each."""
+    return insights.creator_communities(AudienceRun(spark, tables_dir))
+
+
 def similar_owner_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each term of owner comments, the ten terms used most alike."""
     run = AudienceRun(spark, tables_dir)
