@@ -9,6 +9,7 @@ boundaries, so "not my category" contains "my cat".
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -53,6 +54,16 @@ class RuleSet:
                     .when(~contains_any(t, markers), F.lit(NEGATIVE))
                     .otherwise(F.lit(UNKNOWN)))
 
+    def without_own_words(self, tokens: Column) -> Column:
+        """The tokens that tell nothing of this rule set.
+
+        A token goes if it is a word of any phrase, or if an exclude phrase
+        lies inside it, as "my" does in "yummy".
+        """
+        words = sorted({w for phrase in self.owner + self.exclude for w in re.findall(r"\w+", phrase, re.ASCII)})
+        markers = minimal_phrases(self.exclude)
+        return F.filter(tokens, lambda t: ~(t.isin(words) | contains_any(t, markers)))
+
 
 def once(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once.

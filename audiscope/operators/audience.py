@@ -24,6 +24,19 @@ def creator_order(by: str) -> list:
     return [F.desc(by), F.asc_nulls_last("creator_name")]
 
 
+def creator_growth(rows: DataFrame, since) -> DataFrame:
+    """Audience rows and users per creator, and the users who are new there since a time.
+
+    ``rows`` holds creator_name, userid and ingested_at.  A user is new on a
+    creator if none of their rows there arrived before ``since``.
+    """
+    per_user = rows.groupBy("creator_name", "userid").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ingested_at").alias("_first"))
+    return per_user.groupBy("creator_name").agg(
+        F.sum("_n").alias("n_comments"), F.count(F.lit(1)).alias("n_users"),
+        F.count_if(F.col("_first") >= F.lit(since)).alias("n_new_users"))
+
+
 def predicted_positives(scored: DataFrame, cols=("creator_name", "userid", "comment", "score")) -> DataFrame:
     """Scored rows that the model calls owners (prediction 1.0)."""
     return scored.where(F.col("prediction") == 1.0).select(*cols)

@@ -41,14 +41,18 @@ def lowercase_text(df: DataFrame, col: str = "comment") -> DataFrame:
     return df.withColumn(col, F.lower(F.col(col)))
 
 
-def clean_comments(raw: DataFrame, with_row_key: bool = False) -> DataFrame:
+def clean_comments(raw: DataFrame, with_row_key: bool = False, earliest: str | None = None) -> DataFrame:
     """Cleaned comments: creator_name, userid, comment (lower-cased).
 
     With ``with_row_key`` a ``row_key`` column is added: a 64-bit hash of the
     stored triple taken before lower-casing, so rows that became equal by
-    lower-casing still differ in it.  Random draws use it.
+    lower-casing still differ in it.  Random draws use it.  ``earliest``
+    names a time column to keep: each row gets the first time of its repeats.
     """
-    kept = drop_null_rows(raw.select(*KEY)).dropDuplicates(list(KEY))
+    if earliest:
+        kept = drop_null_rows(raw.select(*KEY, earliest)).groupBy(*KEY).agg(F.min(earliest).alias(earliest))
+    else:
+        kept = drop_null_rows(raw.select(*KEY)).dropDuplicates(list(KEY))
     if with_row_key:
         kept = kept.withColumn("row_key", F.xxhash64(*KEY))
     return lowercase_text(kept)

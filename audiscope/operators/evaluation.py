@@ -7,7 +7,7 @@ the rule's phrases are part of the features.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiscope.config import ROC_BINS
@@ -64,6 +64,34 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score
              .alias("auc"))
 
 
+def metrics_by_group(scored: DataFrame, group: str, threshold: float = 0.5) -> DataFrame:
+    """Per value of ``group``: n_positive, n_negative, tp, fp, recall, precision and exact auc.
+
+    ``scored`` holds the group, label and score.  One running total in the
+    order of group and score serves all groups, so a large one is spread over
+    many tasks.  Rates are null for an empty divisor, auc if a class is missing.
+    """
+    by_score = scored.groupBy(group, F.col("score").alias("_score")).agg(
+        F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg"))
+    running = with_running_total(by_score, [F.col(group), F.col("_score")], "_neg", "_cum_neg")
+    called = F.col("_score") > threshold
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    # The least running total of a group, without its own first row, is the number of negatives before the group.
+    before = running.groupBy(group).agg(F.min(F.col("_cum_neg") - F.col("_neg")).alias("_before"))
+    below = F.col("_cum_neg") - F.col("_before") - F.col("_neg") / 2.0
+    counts = running.join(before, running[group].eqNullSafe(before[group])).drop(before[group]).groupBy(group).agg(
+        total(F.col("_pos")).alias("n_positive"), total(F.col("_neg")).alias("n_negative"),
+        total(F.when(called, F.col("_pos"))).alias("tp"), total(F.when(called, F.col("_neg"))).alias("fp"),
+        F.sum(F.col("_pos") * below).alias("_wins"))
+    return counts.select(
+        group, "n_positive", "n_negative", "tp", "fp", F.try_divide("tp", "n_positive").alias("recall"),
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+        F.try_divide(F.col("_wins"), F.col("n_positive").cast("double") * F.col("n_negative")).alias("auc"))
+
+
 def roc_auc_binned(scored: DataFrame, label_col: str = "label", score_col: str = "score",
                    num_bins: int = ROC_BINS) -> float:
     """Area under the ROC curve through at most ``num_bins`` thresholds.

@@ -85,6 +85,15 @@ def class_sizes(labelled: DataFrame) -> tuple[int, int]:
     return int(got["p"]), int(got["n"])
 
 
+def trainable_sizes(labelled: DataFrame) -> tuple[int, int]:
+    """The numbers of positive and negative rows; fails naming the class that has none."""
+    sizes = class_sizes(labelled)
+    for n, name in zip(sizes, (POSITIVE, NEGATIVE)):
+        if n == 0:
+            raise ValueError(f"training set needs {name} rows, and the rules found none")
+    return sizes
+
+
 def word_vectors_job(labelled: DataFrame, out: str, **params) -> models.Word2VecModel:
     """Fit word vectors on the tokens of all cleaned rows; saves ``out/word_vectors``."""
     model = models.fit_word_vectors(labelled, **params)
@@ -99,11 +108,7 @@ def training_set_job(labelled: DataFrame, w2v: models.Word2VecModel, out: str,
     Writes ``out/training_set`` with features; fails naming the missing
     class when there are no positives or no negatives.
     """
-    n_pos, n_neg = class_sizes(labelled)
-    if n_pos == 0:
-        raise ValueError("training set needs positive rows, and the rules found none")
-    if n_neg == 0:
-        raise ValueError("training set needs negative rows, and the rules found none")
+    n_pos, n_neg = trainable_sizes(labelled)
     positives = labelled.where(F.col("cohort") == POSITIVE)
     negatives = sampling.downsample_negatives(labelled.where(F.col("cohort") == NEGATIVE), n_pos, ratio, seed,
                                               key_cols=SAMPLE_KEY, n_negative=n_neg)
@@ -177,6 +182,7 @@ class AudienceRun:
         self.scorer = scorer
         self.from_csv = from_csv
         self.base: AudienceRun | None = None
+        self.rows: DataFrame | None = None
         settings = {k: v for k, v in vars(config).items() if k.isupper()}
         source = CSV_LINES if from_csv else COMMENTS
         state = [source, table_state(spark, tables_dir, source), self.rules(), sorted(settings.items())]
@@ -190,6 +196,12 @@ class AudienceRun:
         run.out = f"{self.out}/rules-{hashlib.sha1(repr(run.rules()).encode()).hexdigest()[:12]}"
         return run
 
+    def over(self, name: str, labelled: DataFrame) -> AudienceRun:
+        """The steps from word vectors on over other labelled rows, written to the folder ``name`` of this run."""
+        run = copy(self)
+        run.base, run.rows, run.out = None, labelled, f"{self.out}/{name}"
+        return run
+
     def scored_by(self, name: str) -> AudienceRun:
         """The same run with another classifier scoring the unknown comments."""
         run = copy(self)
@@ -220,6 +232,8 @@ class AudienceRun:
         return self.spark.read.parquet(f"{self.out}/raw_profile")
 
     def labelled(self) -> DataFrame:
+        if self.rows is not None:
+            return self.rows
         return self.table("labelled", lambda: comment_labelling_job(self.cleaned(), self.rules(), self.out))
 
     def word_vectors(self) -> models.Word2VecModel:

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from audiscope.operators import audience, incremental, labelling, models, terms
 from audiscope.operators.similar_terms import similar_terms
-from audiscope.plans import insights
+from audiscope.plans import insights, upkeep
 from audiscope.plans.base import rule_sets
 from audiscope.plans.jobs import COMMENT_COLS, AudienceRun, class_sizes, owner_rows
 from audiscope.session import scratch_path
 from audiscope.sources.tables import read_comments
 
+#: Divides earlier from later comments in the jobs that add to, or look back at, earlier work.
+CUT = datetime(2020, 1, 1, tzinfo=timezone.utc)
+
 
 def comment_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile raw comments and write the cleaned comments table."""
@@ -246,8 +249,22 @@ def owner_audience_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame
     return model_rows.unionByName(fraction_rows).unionByName(term_rows).unionByName(creator_rows)
 
 
-def incremental_cleaned_merge(spark: SparkSession, tables_dir: str,
-                              cut: datetime = datetime(2020, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+def rule_echo_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the three classifiers do once the words of the phrase rules are hidden from them."""
+    return upkeep.rule_echo(AudienceRun(spark, tables_dir))
+
+
+def model_decay_job(spark: SparkSession, tables_dir: str, cut: datetime = CUT) -> DataFrame:
+    """Month by month, how a model of the comments before ``cut`` does on later ones."""
+    return upkeep.model_decay(AudienceRun(spark, tables_dir), cut)
+
+
+def incremental_audience_job(spark: SparkSession, tables_dir: str, cut: datetime = CUT) -> DataFrame:
+    """Audience of every creator, brought up to date with the comments that arrived since ``cut``."""
+    return upkeep.incremental_audience(AudienceRun(spark, tables_dir), cut)
+
+
+def incremental_cleaned_merge(spark: SparkSession, tables_dir: str, cut: datetime = CUT) -> DataFrame:
     """Cleaned table built from rows ingested before ``cut``, then the later
     rows merged in, insert-only; equals a full clean of the table."""
     raw = read_comments(spark, tables_dir)
