@@ -5,7 +5,9 @@ high bits, which name a run) and a remainder.  Each partition builds its own
 filter: per quotient, the sorted remainders with their counts.  Filters are
 merged run by run, by sorting the remainders together and adding counts,
 which loses nothing.  Only documents whose fingerprint was counted more than
-once are then compared byte by byte.
+once are then compared byte by byte.  The repeated fingerprints are written as
+a table, whose size Spark knows: while it is small, every task looks its
+documents up in a copy of it, and no other text is shuffled.
 """
 
 from __future__ import annotations
@@ -18,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiscope.llm.common import read_documents, stored
+from audiscope.session import scratch_path
 
 #: High bits of a fingerprint that name its run in the filter.
 QUOTIENT_BITS = 20
+#: Fingerprints that a partition gathers before it builds a filter of them; only a larger partition builds several.
+FILTER_ROWS = 4_000_000
 _REMAINDER_BITS = 64 - QUOTIENT_BITS
 _RUNS = "quotient int, remainders array<bigint>, counts array<bigint>"
 
@@ -49,9 +54,15 @@ def _runs(fingerprints: np.ndarray, counts: np.ndarray, least: int = 1) -> pa.Re
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filter of a partition."""
+    held, size = [np.empty(0, np.uint64)], 0
     for batch in batches:
-        values = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-        yield _runs(values, np.ones(len(values), np.int64))
+        held.append(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64).copy())
+        size += len(held[-1])
+        if size >= FILTER_ROWS:
+            yield _runs(np.concatenate(held), np.ones(size, np.int64))
+            held, size = [np.empty(0, np.uint64)], 0
+    yield _runs(np.concatenate(held), np.ones(size, np.int64))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,15 +103,19 @@ def group_copies(docs: DataFrame) -> DataFrame:
     Texts are equal when their normalised bytes are; a null text is empty.
     Returns doc_id, keep_id (the smallest doc_id of the group), group_size,
     kept and text_sha256.  Of rows that repeat the kept doc_id itself, all
-    count as kept.  An empty table gives an empty result.
+    count as kept.  Rows without a doc_id count in their group but stand for it
+    only if no row there has one.  An empty table gives an empty result.
     """
+    spark = docs.sparkSession
     text = normalised(F.col("text"))
     digests = stored(docs.select("doc_id", text.alias("_text")).select(
         "doc_id", F.xxhash64("_text").alias("fingerprint"), F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256")))
-    suspects = digests.join(repeated_fingerprints(digests), "fingerprint", "left_semi").select("doc_id").distinct()
+    repeated = scratch_path(spark, "repeated-fingerprints")
+    repeated_fingerprints(digests).select("fingerprint").write.parquet(repeated)
     # Equal grouping keys are equal bytes, and copies inside a task are
     # combined before the shuffle, however large their group.
-    groups = (docs.join(suspects, "doc_id", "left_semi").select("doc_id", text.alias("_text"))
+    groups = (docs.select("doc_id", text.alias("_text")).withColumn("fingerprint", F.xxhash64("_text"))
+              .join(spark.read.parquet(repeated), "fingerprint", "left_semi")
               .groupBy("_text").agg(F.min("doc_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))
               .where("_size > 1")
               .select(F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256"), "_keep", "_size"))
@@ -114,6 +129,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest doc_id of each group of equal texts; columns stay as they are.
 
     Where rows share a doc_id, they go only if each of them is a copy of another id's row.
+    Rows without a doc_id stay.
     """
     dropped = group_copies(docs).groupBy("doc_id").agg(F.max("kept").alias("_kept")).where("NOT _kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
