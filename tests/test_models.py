@@ -38,6 +38,20 @@ def test_vocabulary_is_the_distinct_tokens(corpus, w2v):
     assert vocab == tokens
 
 
+def test_words_used_alike_get_like_vectors(w2v):
+    vectors = {r.word: np.array(r.vector) / np.linalg.norm(r.vector) for r in models.word_vectors(w2v).collect()}
+    owner_words, other_words = ["leash", "vet", "naps", "kibble", "walkies"], ["video", "great", "watch", "funny", "wow"]
+    for word in owner_words:
+        near = [vectors[word] @ vectors[w] for w in owner_words if w != word]
+        assert min(near) > max(vectors[word] @ vectors[w] for w in other_words)
+
+
+def test_rare_words_are_left_out_on_request(spark):
+    rows = spark.createDataFrame([(["cat", "nap", "cat"],), (["nap"],), (["zoo"],), ([],)], "tokens array<string>")
+    model = models.fit_word_vectors(rows, size=4, min_count=2)
+    assert {r.word for r in models.word_vectors(model).collect()} == {"cat", "nap"}
+
+
 def test_comment_vector_is_mean_of_word_vectors(corpus, w2v):
     vectors = {r.word: np.array(r.vector) for r in models.word_vectors(w2v).collect()}
     rows = models.embed(w2v, corpus).collect()
