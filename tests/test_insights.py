@@ -132,6 +132,20 @@ def test_topics_separate_two_vocabularies(spark):
     assert topics.topic_terms(shares.limit(0)).isEmpty()
 
 
+def test_topics_are_learned_in_many_partitions(spark, monkeypatch):
+    dealt = []
+
+    class Watched(topics.LDA):
+        def fit(self, dataset, params=None):
+            dealt.append((dataset.rdd.getNumPartitions(), dataset.is_cached))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(topics, "LDA", Watched)
+    rows = spark.createDataFrame([(["walk", "leash"],), (["food", "bowl"],)] * 50, "terms array<string>").coalesce(1)
+    topics.fit_topics(rows, topics=2, rounds=1)
+    assert dealt == [(topics.PARTITIONS, True)]
+
+
 def test_owner_topics_list_every_owner_term(spark, sf0001):
     found = modelling.owner_topics_job(spark, sf0001)
     listed = modelling.owner_terms_job(spark, sf0001).select("term")
