@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from audiscope.functions.text import tokenize
-from audiscope.operators import evaluation, models
+from audiscope.operators import evaluation, models, skip_gram
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,35 @@ def test_words_used_alike_get_like_vectors(w2v):
         assert min(near) > max(vectors[word] @ vectors[w] for w in other_words)
 
 
+def test_a_step_follows_the_skip_gram_loss(monkeypatch):
+    monkeypatch.setattr(skip_gram, "NEGATIVES", 0)
+    draw = np.random.default_rng(5)
+    ids, lists, window = draw.integers(0, 30, 75), np.repeat(np.arange(5), [40, 1, 20, 2, 12]), 3
+    vectors = [draw.normal(size=(30, 4)).astype(np.float32) for _ in range(2)]
+    want = [np.zeros((30, 4)), np.zeros((30, 4))]
+    for i, word in enumerate(ids):
+        for j, near in enumerate(ids):
+            if i != j and abs(i - j) <= window and lists[i] == lists[j]:
+                pull = (window + 1 - abs(i - j)) / window / (1 + np.exp(vectors[0][word] @ vectors[1][near]))
+                want[0][word] += pull * vectors[1][near]
+                want[1][near] += pull * vectors[0][word]
+    got = []
+    monkeypatch.setattr(skip_gram._Vectors, "add", lambda self, words, slope: got.append((words, slope)))
+    skip_gram._learn(*map(skip_gram._Vectors, vectors), ids, lists, window, draw)
+    for (words, slope), full in zip(got, want, strict=True):
+        assert np.allclose(slope, full[words], atol=1e-4)
+
+
+def test_one_long_list_of_different_words_needs_little_memory():
+    words = 6000
+    vectors = [skip_gram._Vectors(np.ones((words, 8), np.float32)) for _ in range(2)]
+    tracemalloc.start()
+    skip_gram._learn(*vectors, np.arange(words), np.zeros(words, int), 5, np.random.default_rng(1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+
+
 def test_rare_words_are_left_out_on_request(spark):
     rows = spark.createDataFrame([(["cat", "nap", "cat"],), (["nap"],), (["zoo"],), ([],)], "tokens array<string>")
     model = models.fit_word_vectors(rows, size=4, min_count=2)
