@@ -42,13 +42,12 @@ def merged(between: np.ndarray) -> np.ndarray:
         names[names == b] = a
 
 
-def _shared(visits: DataFrame, places: DataFrame) -> DataFrame:
-    """creator_name, degree, own community, community, and the weight of the creator's links into that community."""
-    placed = visits.join(places, "creator_name")
+def _shared(visits: DataFrame, places: DataFrame, *by: str) -> DataFrame:
+    """The weight of links into each community, summed over the columns ``by`` (of creator, own and community)."""
+    placed = visits.join(places.select("creator", "own"), "creator")
     per_user = placed.groupBy("userid", F.col("own").alias("community")).agg(F.count(F.lit(1)).alias("n"))
     others = F.col("n") - (F.col("community") == F.col("own")).cast("int")
-    return (placed.join(per_user, "userid").groupBy("creator_name", "degree", "own", "community")
-            .agg(F.sum(others / (F.col("k") - 1)).alias("weight")))
+    return placed.join(per_user, "userid").groupBy(*by).agg(F.sum(others / (F.col("k") - 1)).alias("weight"))
 
 
 def creator_communities(comments: DataFrame, owners: DataFrame, communities: int = COMMUNITIES) -> DataFrame:
@@ -72,32 +71,36 @@ def creator_communities(comments: DataFrame, owners: DataFrame, communities: int
             .join(owners.select("userid").distinct(), "userid", "left_semi"))
     breadth = fans.groupBy("userid").agg(F.count(F.lit(1)).alias("k"))
     fans = fans.join(breadth, "userid").checkpoint()
-    visits = fans.where("k > 1")
-    creators = fans.groupBy("creator_name").agg(F.count(F.lit(1)).alias("n_owners"),
-                                                F.count_if(F.col("k") > 1).alias("degree")).checkpoint()
+    # Bit i tells whether the creator may move in step i.
+    turns = sum(F.shiftleft((F.xxhash64("creator_name", F.lit(i)) % 2 == 0).cast("int"), i) for i in range(ROUNDS * MOVES))
+    creators = fans.groupBy("creator_name").agg(
+        F.count(F.lit(1)).alias("n_owners"), F.count_if(F.col("k") > 1).alias("degree")).select(
+        "*", turns.alias("turns"), F.monotonically_increasing_id().alias("creator")).checkpoint()
+    # The moves shuffle visits many times over, so they carry a number in place of the name.
+    visits = fans.where("k > 1").join(creators.select("creator_name", "creator"), "creator_name").select(
+        "creator", "userid", "k").checkpoint()
     places = creators.where("degree > 0").select(
-        "creator_name", "degree", F.pmod(F.xxhash64("creator_name"), F.lit(communities)).alias("own"))
+        "creator", "degree", "turns", F.pmod(F.xxhash64("creator_name"), F.lit(communities)).alias("own"))
     total = visits.count()
     for step in range(ROUNDS * MOVES if total else 0):
         sizes = places.groupBy(F.col("own").alias("community")).agg(F.sum("degree").alias("size"))
         at_home = F.col("community") == F.col("own")
         expected = F.col("degree") * (F.col("size") - F.when(at_home, F.col("degree")).otherwise(0)) / total
-        gains = (_shared(visits, places).join(F.broadcast(sizes), "community")
+        gains = (_shared(visits, places, "creator", "community").join(places, "creator").join(F.broadcast(sizes), "community")
                  .withColumn("gain", F.col("weight") - expected))
-        best = gains.groupBy("creator_name", "degree", "own").agg(
+        best = gains.groupBy("creator", "degree", "turns", "own").agg(
             F.max(F.struct("gain", "community")).alias("best"), F.max(F.when(at_home, F.col("gain"))).alias("now"))
-        goes = (F.xxhash64("creator_name", F.lit(step)) % 2 == 0) & (F.col("best.gain") > F.col("now") + _LEAST_GAIN)
+        goes = (F.getbit("turns", F.lit(step)) == 1) & (F.col("best.gain") > F.col("now") + _LEAST_GAIN)
         # A checkpoint would hand what Spark infers about the columns on to the next move, and planning would slow down.
-        best.select("creator_name", "degree", F.when(goes, F.col("best.community")).otherwise(F.col("own")).alias("own")
+        best.select("creator", "degree", "turns", F.when(goes, F.col("best.community")).otherwise(F.col("own")).alias("own")
                     ).write.parquet(f"{folder}/{step}")
         places = spark.read.parquet(f"{folder}/{step}")
         if (step + 1) % MOVES == 0:
             between = np.zeros((communities, communities))
-            for row in _shared(visits, places).groupBy("own", "community").agg(F.sum("weight").alias("w")).collect():
-                between[row.own, row.community] = row.w
+            for row in _shared(visits, places, "own", "community").collect():
+                between[row.own, row.community] = row.weight
             names = F.array(*map(F.lit, merged(between).tolist()))
-            places = places.select("creator_name", "degree", F.get(names, F.col("own")).cast("bigint").alias("own"))
+            places = places.select("creator", "degree", "turns", F.get(names, F.col("own")).cast("bigint").alias("own"))
     # Numbers below zero name the creators that stand alone.
-    alone = -1 - F.monotonically_increasing_id()
-    return (creators.join(places.drop("degree"), "creator_name", "left")
-            .select("creator_name", F.coalesce("own", alone).alias("community"), "n_owners"))
+    return (creators.join(places.select("creator", "own"), "creator", "left")
+            .select("creator_name", F.coalesce("own", -1 - F.col("creator")).alias("community"), "n_owners"))

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pytest
 
+from audiscope.operators import communities
 from audiscope.operators.communities import creator_communities
 
 ROWS = "creator_name string, userid bigint"
@@ -67,3 +68,16 @@ def test_no_division_of_a_small_graph_is_clearly_better(spark, seed):
 def test_no_owners_give_no_rows(spark):
     empty = spark.createDataFrame([], ROWS)
     assert creator_communities(empty, empty).count() == 0
+
+
+def test_moves_do_not_shuffle_names(spark, monkeypatch):
+    seen, shared = set(), communities._shared
+
+    def watched(visits, places, *by):
+        seen.update(visits.columns, places.columns)
+        return shared(visits, places, *by)
+
+    monkeypatch.setattr(communities, "_shared", watched)
+    df = spark.createDataFrame([(name, user) for user in range(3) for name in ("a", "b")], ROWS)
+    assert len({r.community for r in creator_communities(df, df).collect()}) == 1
+    assert seen and "creator_name" not in seen
