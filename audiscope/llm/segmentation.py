@@ -39,6 +39,8 @@ _ZIPF_SHIFT = 2.7
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0x632BE59BD9B4E019)
+_BEGUN_BITS = 19
+_BEGUN = np.uint64((1 << _BEGUN_BITS) - 1)
 
 
 def _extend(hashes: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -47,11 +49,16 @@ def _extend(hashes: np.ndarray, code: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
-def _hash(piece: str) -> int:
-    value = np.zeros(1, np.uint64)
-    for letter in piece:
-        value = _extend(value, np.array([ord(letter)], np.uint64))
-    return int(value[0]) >> 1
+def _hashes(pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each piece, and the hashes of all strings that a piece begins with, itself included."""
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    code = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    starts, values, begun = np.cumsum(sizes) - sizes, np.zeros(len(pieces), np.uint64), []
+    for i in range(sizes.max(initial=0)):
+        on = np.flatnonzero(sizes > i)
+        values[on] = _extend(values[on], code[starts[on] + i])
+        begun.append(values[on])
+    return values, np.concatenate(begun)
 
 
 def _placed(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -93,11 +100,16 @@ class PieceLattice:
         chance = 1 / (np.argsort(np.argsort([-self.processor.get_score(i) for i in plain])) + _ZIPF_SHIFT)
         self.pieces = {self.texts[i]: (i, p) for i, p in zip(plain, (chance / chance.sum()).tolist())}
         self.longest = max(map(len, self.pieces))
-        self.raw = [bytes([int(t[3:5], 16)]) if self.processor.is_byte(i) else t.encode() for i, t in enumerate(self.texts)]
+        self.raw = np.array([bytes([int(t[3:5], 16)]) if self.processor.is_byte(i) else t.encode()
+                             for i, t in enumerate(self.texts)], object)
         self.ids = np.array([i for i, _ in self.pieces.values()])
         self.odds = np.array([p for _, p in self.pieces.values()])
         self.ascii = np.array([self.bytes[i] for i in range(128)])
-        self.table = PairRanks(np.array([_hash(piece) for piece in self.pieces], np.uint64).view(np.int64))
+        hashes, begun = _hashes(list(self.pieces))
+        self.table = PairRanks((hashes >> np.uint64(1)).view(np.int64))
+        # Where a string's last hash bits are not marked, no piece begins with it.
+        self.begun = np.zeros(1 << _BEGUN_BITS, bool)
+        self.begun[begun & _BEGUN] = True
         self.compile([])
 
     def compile(self, words: list[str]) -> None:
@@ -114,13 +126,21 @@ class PieceLattice:
         hashes, at = np.zeros(len(code), np.uint64), np.arange(len(code))
         edges = []
         for length in range(1, self.longest + 1):
-            at = at[left[at] >= length]
-            hashes[at] = _extend(hashes[at], code[at + length - 1])
-            rank = self.table.rank((hashes[at] >> np.uint64(1)).view(np.int64))
+            if length > 1:
+                longer = left[at] >= length
+                at, hashes = at[longer], hashes[longer]
+            hashes = _extend(hashes, code[at + length - 1])
+            # Only where a piece begins like this can this one or a longer one follow.
+            on = np.flatnonzero(self.begun[hashes & _BEGUN])
+            at, hashes = at[on], hashes[on]
+            rank = self.table.rank((hashes >> np.uint64(1)).view(np.int64))
             hit = rank < len(self.ids)
-            edges.append((at[hit], np.full(hit.sum(), length), self.ids[rank[hit]], self.odds[rank[hit]]))
+            own, rank = at[hit], rank[hit]
+            edges.append((own, np.full(len(own), length), self.ids[rank], self.odds[rank]))
             if length == 1:
-                alone = at[~hit]
+                without = np.ones(len(code), bool)
+                without[own] = False
+                alone = np.flatnonzero(without)
                 letter = code[alone].astype(np.int64)
                 edges.append((alone, np.ones(len(alone), np.int64), np.where(
                     letter < 128, self.ascii[np.minimum(letter, 127)], letter + len(self.texts)), np.ones(len(alone))))
@@ -279,7 +299,7 @@ class PieceLattice:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell, without the space that encoding puts first."""
-        text = b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(_SPACE, " ")
+        text = b"".join(self.raw.take(ids).tolist()).decode("utf-8", "replace").replace(_SPACE, " ")
         return text[1:] if text[:1] == " " else text
 
 

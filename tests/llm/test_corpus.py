@@ -167,6 +167,15 @@ def test_samples_are_distinct_restore_the_text_and_follow_the_model(docs, empty)
     assert all(abs(firsts.count(ids) / 4000 - p) < 0.04 for ids, p in chances.items())
 
 
+def test_pieces_are_looked_up_only_where_one_begins(monkeypatch):
+    lattice = segmentation.PieceLattice(tokenizer_file(segmentation.TOKENIZER))
+    looked_up, rank = [], lattice.table.rank
+    monkeypatch.setattr(lattice.table, "rank", lambda keys: looked_up.append(len(keys)) or rank(keys))
+    word = "qx" * 50
+    lattice.compile([word])
+    assert len(word) <= sum(looked_up) < 3 * len(word)
+
+
 def test_repeated_words_equal_brute_force(spark):
     draw = random.Random(2)
     texts = [" ".join(draw.choices("abcd", k=draw.randint(0, 30))) for _ in range(200)]
